@@ -56,51 +56,97 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Sort]) ->
     return df.withColumn(rank, F.row_number().over(w)).filter(F.col(rank) == 1).drop(rank)
 
 
-def next_in_order(
+def sequence_within_key(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Sort],
-    values: Mapping[str, str],
+    next_values: Mapping[str, str] | None = None,
+    position: str | None = None,
+    is_last: str | None = None,
 ) -> DataFrame:
-    """Adds, per row, values taken from the next row of the same key in ``order``.
-
-    ``values`` maps an output column to the source column read on the next row; the last
-    row of each key gets NULL. NULL keys form one group. Equivalent to ``lead`` over a
-    window partitioned by ``keys``, but no key is confined to one task:
-
-    1. range-partition on (keys, order) so that every task holds one contiguous slice
-       of the global order, and a hot key spans several tasks;
-    2. ``lead`` within (partition, key) slices;
-    3. the last row of each slice takes its values from the first row of the next
-       non-empty partition when that row has the same key. The first rows form a table
-       of at most one row per shuffle partition, which is broadcast.
+    """Ordered operations within each key, without confining a key to one task.
+
+    Adds any of: ``next_values`` (output column -> source column read on the next row of
+    the same key, NULL on the last row, like ``lead``), ``position`` (1-based row number
+    within the key, like ``row_number``) and ``is_last`` (true on the last row of the
+    key). NULL keys form one group.
+
+    1. Range-partition on (keys, order): each task holds one contiguous slice of the
+       global order, so a hot key spans several tasks instead of one.
+    2. Compute ``lead`` / ``row_number`` within (partition, key) slices.
+    3. Repair slice edges from a table with one row per partition: its first key and
+       first-row values, its last key and that slice's size. The last row of a slice
+       takes its successor from the next non-empty partition when that partition starts
+       with the same key, and the first slice of a partition is offset by the sizes of
+       the same key's slices in earlier partitions. That table is bounded by the number
+       of shuffle partitions, not by the data, so it is broadcast.
     """
-    pid, first, nxt, has_next = "__pid", "__first", "__next_first", "__has_next"
+    next_values = dict(next_values or {})
+    pid, rank, size, has_next = "__pid", "__slice_rank", "__slice_size", "__has_next"
     spark = df.sparkSession
     n = shuffle_partitions(spark)
     full = [Sort(k) for k in keys] + list(order)
     ranged = df.repartitionByRange(n, *[s.expr() for s in full]).withColumn(pid, F.spark_partition_id())
     w = Window.partitionBy(pid, *keys).orderBy(*[s.expr() for s in order])
-    local = ranged.withColumns({out: F.lead(src).over(w) for out, src in values.items()})
-    local = local.withColumn(has_next, F.lead(F.lit(True)).over(w).isNotNull())
-    local = local.withColumn("__slice_rank", F.row_number().over(w))
-
-    key_struct = F.struct(*[F.col(k) for k in keys])
-    first_rows = (
-        local.filter(F.col("__slice_rank") == 1)
-        .groupBy(pid)
-        .agg(F.min(F.struct(key_struct.alias("k"), *[F.col(src).alias(f"v{i}") for i, src in enumerate(values.values())])).alias(first))
+    whole = Window.partitionBy(pid, *keys)
+    local = ranged.withColumns({out: F.lead(src).over(w) for out, src in next_values.items()})
+    local = local.withColumns(
+        {
+            has_next: F.lead(F.lit(True)).over(w).isNotNull(),
+            rank: F.row_number().over(w),
+            size: F.count(F.lit(1)).over(whole),
+        }
+    )
+
+    key_struct = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)])
+    sources = list(next_values.values())
+    firsts = local.filter(F.col(rank) == 1).groupBy(pid).agg(
+        F.min(F.struct(key_struct.alias("k"), *[F.col(c).alias(f"v{i}") for i, c in enumerate(sources)])).alias("__first"),
+        F.max(F.struct(key_struct.alias("k"), F.col(size).alias("n"))).alias("__last"),
     )
     # At most one row per shuffle partition: a size bound independent of the data.
-    bounds = first_rows.withColumn(nxt, F.lead(first).over(Window.orderBy(pid))).select(pid, nxt)
-
-    joined = local.join(F.broadcast(bounds), pid, "left")
-    same_key = F.col(f"{nxt}.k").eqNullSafe(key_struct)
-    fixes = {
-        out: F.when(F.col(has_next), F.col(out)).when(same_key, F.col(f"{nxt}.v{i}"))
-        for i, out in enumerate(values)
-    }
-    return joined.withColumns(fixes).drop(pid, nxt, has_next, "__slice_rank")
+    by_pid = Window.orderBy(pid)
+    bounds = firsts.select(
+        pid,
+        F.col("__first.k").alias("__first_key"),
+        F.lead("__first").over(by_pid).alias("__next_first"),
+        F.col("__last.k").alias("__last_key"),
+        F.col("__last.n").alias("__last_n"),
+    )
+    earlier = bounds.select(
+        F.col(pid).alias("__q"), F.col("__last_key").alias("__qk"), F.col("__last_n").alias("__qn")
+    )
+    offsets = (
+        bounds.join(earlier, F.col("__first_key").eqNullSafe(F.col("__qk")) & (F.col("__q") < F.col(pid)), "left")
+        .groupBy(pid, "__first_key", "__next_first")
+        .agg(F.coalesce(F.sum("__qn"), F.lit(0)).alias("__offset"))
+    )
+
+    joined = local.join(F.broadcast(offsets), pid, "left")
+    same_next = F.col("__next_first.k").eqNullSafe(key_struct)
+    out = joined.withColumns(
+        {o: F.when(F.col(has_next), F.col(o)).when(same_next, F.col(f"__next_first.v{i}")) for i, o in enumerate(next_values)}
+    )
+    if position:
+        first_slice = F.col("__first_key").eqNullSafe(key_struct)
+        out = out.withColumn(position, (F.col(rank) + F.when(first_slice, F.col("__offset")).otherwise(0)).cast("int"))
+    if is_last:
+        out = out.withColumn(is_last, ~(F.col(has_next) | F.coalesce(same_next, F.lit(False))))
+    return out.drop(pid, rank, size, has_next, "__first_key", "__next_first", "__offset")
+
+
+def next_in_order(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Sort],
+    values: Mapping[str, str],
+) -> DataFrame:
+    """Adds values read from the next row of the same key in ``order`` (NULL on the last row).
+
+    Equivalent to ``lead`` over a window partitioned by ``keys``; see
+    :func:`sequence_within_key` for how a hot key is spread over many tasks.
+    """
+    return sequence_within_key(df, keys, order, next_values=values)
 
 
 def previous_in_order(

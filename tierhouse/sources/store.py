@@ -1,11 +1,13 @@
 """Layer tables with safe full replacement, on any Hadoop-compatible file system.
 
-A table lives in ``<root>/<layer>/<table>/``. Each load writes a complete new version into
-a fresh folder ``v<stamp>-<id>/``; only when that write has succeeded is the version
-published by creating the marker ``_commits/v<stamp>-<id>``. Readers take the newest
-committed version, so a load that fails midway leaves the previous contents in place,
-and a reader never sees a half-written table. Nothing is deleted: old versions stay
-until a retention job outside this library removes them.
+A table lives in ``<root>/<layer>/<table>/``. Each load writes its rows into a fresh
+folder ``v<stamp>-<id>/``; only when that write has succeeded is the new version
+published by creating the marker ``_commits/v<stamp>-<id>``, which lists the folders
+(parts) that make up the table. A full refresh lists only its own folder; an append
+lists the previous parts plus its own, so growing a large table never rewrites it.
+Readers take the newest committed version, so a load that fails midway leaves the
+previous contents in place and a reader never sees a half-written table. Nothing is
+deleted: old parts stay until a retention job outside this library removes them.
 
 When the session has a catalog, published tables are also registered as
 ``<layer>.<table>`` pointing at their current version.
@@ -56,8 +58,12 @@ class LayerStore:
         return sorted(st.getPath().getName() for st in self._fs.listStatus(path))
 
     def current(self, layer: str, table: str) -> str | None:
+        """Name of the newest committed version, or None."""
         found = self.versions(layer, table)
-        return f"{self.table_dir(layer, table)}/{found[-1]}" if found else None
+        return found[-1] if found else None
+
+    def parts(self, layer: str, table: str) -> list[str]:
+        return list(self.commit_info(layer, table).get("parts", []))
 
     def commit_info(self, layer: str, table: str) -> dict:
         found = self.versions(layer, table)
@@ -77,10 +83,10 @@ class LayerStore:
         return self.current(layer, table) is not None
 
     def read(self, layer: str, table: str) -> DataFrame:
-        path = self.current(layer, table)
-        if path is None:
+        parts = self.parts(layer, table)
+        if not parts:
             raise FileNotFoundError(f"{layer}.{table} has no committed version under {self.root}")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(*parts)
 
     # ---- writing -----------------------------------------------------------------
     def write_version(self, df: DataFrame, layer: str, table: str) -> str:
@@ -89,16 +95,23 @@ class LayerStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def commit(self, layer: str, table: str, version_path: str, info: dict | None = None) -> None:
-        """Publishes a written version: creates its commit marker, then registers it."""
+    def commit(
+        self, layer: str, table: str, version_path: str, info: dict | None = None, keep_parts: bool = False
+    ) -> None:
+        """Publishes a written folder as the next version: creates its commit marker.
+
+        With ``keep_parts`` the new version is the previous one plus this folder.
+        """
         name = version_path.rstrip("/").rsplit("/", 1)[-1]
+        parts = (self.parts(layer, table) if keep_parts else []) + [version_path]
+        body = dict(info or {}, parts=parts)
         marker = self._Path(f"{self._commit_dir(layer, table)}/{name}")
         out = self._fs.create(marker, False)
         try:
-            out.write(bytearray(json.dumps(info or {}).encode("utf-8")))
+            out.write(bytearray(json.dumps(body).encode("utf-8")))
         finally:
             out.close()
-        if self.register:
+        if self.register and len(parts) == 1:
             self._register(layer, table, version_path)
 
     def replace(self, df: DataFrame, layer: str, table: str, info: dict | None = None) -> str:
@@ -107,6 +120,23 @@ class LayerStore:
         self.commit(layer, table, path, info)
         return path
 
+    def append_rows(self, df: DataFrame, layer: str, table: str, info: dict | None = None) -> str:
+        """Adds rows as a new part; the table's earlier parts stay as they are."""
+        path = self.write_version(df, layer, table)
+        self.commit(layer, table, path, info, keep_parts=True)
+        return path
+
+    def adopt(self, layer: str, table: str, path: str, info: dict | None = None) -> None:
+        """Publishes existing Parquet data at ``path`` as the table's contents, without copying."""
+        name = self._new_version()
+        body = dict(info or {}, parts=[path])
+        marker = self._Path(f"{self._commit_dir(layer, table)}/{name}")
+        out = self._fs.create(marker, False)
+        try:
+            out.write(bytearray(json.dumps(body).encode("utf-8")))
+        finally:
+            out.close()
+
     def append(self, df: DataFrame, layer: str, table: str) -> None:
         """Adds rows as new files of an append-only table (used for audit logs)."""
         df.write.mode("append").parquet(self.table_dir(layer, table))

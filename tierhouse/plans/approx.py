@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from tierhouse import model
 from tierhouse.functions import dates
-from tierhouse.plans.reconcile import _unpivot
 from tierhouse.plans.silver import silver_table
 from tierhouse.session import resolve_as_of
 from tierhouse.sources.tables import read_table
 
-# Relative standard deviation of the distinct-count sketches; 1% keeps estimates well
-# inside a 5% error band.
-DISTINCT_RSD = 0.01
+# Relative standard deviation asked of the distinct-count sketches. 0.015 gives 2^13
+# registers (1.15% standard error), so a 5% error band is more than four deviations wide.
+DISTINCT_RSD = 0.015
 # Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
@@ -63,13 +62,34 @@ def approx_frequent_products(raw_sales: DataFrame, support: float = 0.01) -> Dat
 
 
 def approx_column_cardinality(tables: dict[str, DataFrame]) -> DataFrame:
-    """Estimated distinct non-NULL values of every column, one sketch pass per table."""
+    """Estimated distinct non-NULL values of every column, one scan per table.
+
+    Each row is unpivoted into (column, value-as-text) pairs and one sketch is kept per
+    column, so a wide table costs one small sketch per column rather than one very wide
+    aggregate buffer. The text form of an integer, date or timestamp is unique to its
+    value, so distinct texts count distinct values. Columns of an empty table get 0.
+    """
+    spark = next(iter(tables.values())).sparkSession
     out = None
     for table, df in tables.items():
-        agg = df.agg(*[F.approx_count_distinct(F.col(c), DISTINCT_RSD).alias(f"distinct_values__{c}") for c in df.columns])
-        part = _unpivot(agg, table, {"distinct_values": []}, df.columns)
+        pairs = df.select(
+            F.explode(
+                F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in df.columns])
+            ).alias("p")
+        )
+        part = (
+            pairs.groupBy(F.col("p.column_name").alias("column_name"))
+            .agg(F.approx_count_distinct("p.v", DISTINCT_RSD).alias("distinct_values"))
+            .withColumn("table_name", F.lit(table))
+        )
         out = part if out is None else out.unionByName(part)
-    return out.select("table_name", "column_name", F.col("distinct_values").cast("double"))
+    names = spark.createDataFrame(
+        [(t, c) for t, df in tables.items() for c in df.columns], "table_name STRING, column_name STRING"
+    )
+    joined = names.join(out, ["table_name", "column_name"], "left")
+    return joined.select(
+        "table_name", "column_name", F.coalesce(F.col("distinct_values"), F.lit(0)).cast("double").alias("distinct_values")
+    )
 
 
 def approx_monthly_customers_from(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:

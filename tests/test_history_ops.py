@@ -53,3 +53,24 @@ def test_customer_history_matches_sql(spark, data_dir):
         root = f"{data_dir}/{folder}"
         assert_same(versions.customer_history_from(spark, root), root, versions.CUSTOMER_HISTORY_SQL)
         assert_same(versions.customer_snapshot_as_of_from(spark, root), root, versions.CUSTOMER_SNAPSHOT_AS_OF_SQL)
+
+
+def test_sequence_on_sampled_ranges(spark):
+    # Enough rows that range bounds come from a sample, with a third of them on one key.
+    df = spark.range(60_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 997).cast("string")).alias("k"),
+        ((F.col("id") * 7919) % 5003).cast("int").alias("d"),
+        F.col("id").alias("v"),
+    )
+    order = [asc("d"), asc("v")]
+    got = history.sequence_within_key(df, ["k"], order, next_values={"nxt": "v"}, position="pos", is_last="last")
+    w = Window.partitionBy("k").orderBy(*[s.expr() for s in order])
+    want = df.select(
+        "*",
+        F.lead("v").over(w).alias("nxt"),
+        F.row_number().over(w).alias("pos"),
+        F.lead(F.lit(1)).over(w).isNull().alias("last"),
+    )
+    cols = ["k", "d", "v", "nxt", "pos", "last"]
+    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
+    assert got.count() == want.count()

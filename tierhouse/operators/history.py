@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierhouse.session import shuffle_partitions
+from tierhouse.session import shared_dir, shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -80,6 +80,9 @@ def sequence_within_key(
        with the same key, and the first slice of a partition is offset by the sizes of
        the same key's slices in earlier partitions. That table is bounded by the number
        of shuffle partitions, not by the data, so it is broadcast.
+
+    The partitioned rows are checkpointed once, so every reader sees the same partition
+    ids and a lost executor recomputes from the checkpoint, not from the range exchange.
     """
     next_values = dict(next_values or {})
     pid, rank, size, has_next = "__pid", "__slice_rank", "__slice_size", "__has_next"
@@ -97,6 +100,11 @@ def sequence_within_key(
             size: F.count(F.lit(1)).over(whole),
         }
     )
+    # Both the boundary table and the final join read these partition ids. Two separate
+    # range exchanges would sample independently and could choose different bounds, so
+    # the partitioned rows are materialised once in the shared checkpoint folder.
+    shared_dir(spark)
+    local = local.checkpoint()
 
     key_struct = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)])
     sources = list(next_values.values())

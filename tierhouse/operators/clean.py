@@ -104,6 +104,16 @@ def repair_measures(df: DataFrame, amount: str, quantity: str, price: str) -> Da
     )
 
 
+def repair_amount(df: DataFrame, amount: str, quantity: str, price: str, out: str | None = None) -> DataFrame:
+    """Replaces an amount that is NULL, non-positive or not quantity * |price| with that product."""
+    return df.withColumn(out or amount, measures.repaired_amount(amount, quantity, price))
+
+
+def derive_unit_price(df: DataFrame, amount: str, quantity: str, price: str, out: str | None = None) -> DataFrame:
+    """Replaces a NULL or non-positive price with amount div quantity (NULL for zero quantity)."""
+    return df.withColumn(out or price, measures.derived_price(amount, quantity, price))
+
+
 def lateral_derive(df: DataFrame, name: str, expr: Column) -> DataFrame:
     """Names a derived value so that later expressions can reuse it (row count unchanged)."""
     return df.withColumn(name, expr)

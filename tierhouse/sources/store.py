@@ -162,3 +162,8 @@ class LayerStore:
             self.spark.catalog.refreshTable(name)
         else:
             self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{version_path}'")
+
+
+def full_refresh(store: LayerStore, df: DataFrame, layer: str, table: str, info: dict | None = None) -> str:
+    """Replaces a layer table's contents with ``df``; the old version stays current on failure."""
+    return store.replace(df, layer, table, info)

@@ -26,7 +26,9 @@ from tierhouse.plans.silver import (
     CLEAN_SALES_SQL,
     silver_table,
 )
+from tierhouse.plans.versions import CUSTOMER_HISTORY_SQL, customer_history
 from tierhouse.session import resolve_as_of
+from tierhouse.sources.tables import read_table
 
 CUSTOMER_COLUMNS = [
     "cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", "cst_create_date",
@@ -111,6 +113,22 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     return out.select(*FACT_COLUMNS)
 
 
+def customer_dimension_history(history_rows: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """The customer dimension as a type-2 history: every version with ERP attributes.
+
+    Each cleaned customer version (with its validity dates and current flag) gets the ERP
+    birth date, gender and country matched on its own business key, by the same rules as
+    the current-record dimension, so facts can be attributed to the version valid on
+    their date.
+    """
+    base = history_rows.withColumn("__ckey", text.matching_key("cst_key"))
+    demo = best_demographics(demographics).select(F.col("__key").alias("__dkey"), "bdate", F.col("gen").alias("erp_gen"))
+    loc = best_locations(locations).select(F.col("__key").alias("__lkey"), "country")
+    out = left_lookup(base, demo, ["__ckey"], ["__dkey"])
+    out = left_lookup(out, loc, ["__ckey"], ["__lkey"])
+    return out.select(*[c for c in history_rows.columns], "bdate", "erp_gen", "country")
+
+
 # ---- query entry points ----------------------------------------------------------------
 
 def dim_customers_from(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
@@ -127,6 +145,15 @@ def dim_products_from(spark: SparkSession, root: str, as_of: str | None = None)
     return dim_products(silver_table(spark, root, "crm_prd_info", as_of), silver_table(spark, root, "erp_px_cat_g1v2", as_of))
 
 
+def customer_dimension_history_from(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    as_of = resolve_as_of(spark, as_of)
+    return customer_dimension_history(
+        customer_history(read_table(spark, root, "crm_cust_info")),
+        silver_table(spark, root, "erp_cust_az12", as_of),
+        silver_table(spark, root, "erp_loc_a101", as_of),
+    )
+
+
 def fact_sales_from(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     as_of = resolve_as_of(spark, as_of)
     return fact_sales(
@@ -178,3 +205,16 @@ SELECT s.sls_ord_num, s.sls_prd_key, best.prd_id, s.sls_cust_id, (c.cst_id IS NO
 FROM s LEFT JOIN best ON s.sls_prd_key = best.k AND s.sls_order_dt = best.d
 LEFT JOIN c ON s.sls_cust_id = c.cst_id
 """
+
+CUSTOMER_DIMENSION_HISTORY_SQL = f"""
+WITH h AS ({CUSTOMER_HISTORY_SQL}),
+d AS (
+  SELECT k, bdate, gen FROM (
+    SELECT k, bdate, gen, row_number() OVER (PARTITION BY k ORDER BY bdate DESC NULLS LAST, gen ASC NULLS FIRST) AS rn
+    FROM (SELECT DISTINCT trim(cid, ' ') AS k, bdate, gen FROM ({CLEAN_DEMOGRAPHICS_SQL}) WHERE cid IS NOT NULL)
+  ) WHERE rn = 1
+),
+l AS (SELECT trim(cid, ' ') AS k, min(cntry) AS country FROM ({CLEAN_LOCATIONS_SQL}) WHERE cid IS NOT NULL GROUP BY 1)
+SELECT h.*, d.bdate, d.gen AS erp_gen, l.country
+FROM h LEFT JOIN d ON trim(h.cst_key, ' ') = d.k LEFT JOIN l ON trim(h.cst_key, ' ') = l.k
+"""

@@ -15,6 +15,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -69,7 +70,12 @@ def customer_segments(features: DataFrame, k: int = SEGMENTS, seed: int = SEED)
     assembled = VectorAssembler(inputCols=["__r", "__f", "__m"], outputCol="__raw").transform(buyers)
     scaler = StandardScaler(inputCol="__raw", outputCol="__x", withMean=True, withStd=True).fit(assembled)
     scaled = scaler.transform(assembled)
-    model_ = KMeans(k=k, seed=seed, featuresCol="__x", predictionCol="__cluster", maxIter=40).fit(scaled)
+    # k-means passes over its input once per iteration: keep the scaled points at hand.
+    scaled.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model_ = KMeans(k=k, seed=seed, featuresCol="__x", predictionCol="__cluster", maxIter=40).fit(scaled)
+    finally:
+        scaled.unpersist()
     clustered = model_.transform(scaled)
     # k rows: the order of centres by mean spend names the segments.
     spend = clustered.groupBy("__cluster").agg(F.avg("revenue").alias("__spend"))

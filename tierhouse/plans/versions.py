@@ -94,3 +94,4 @@ SELECT cst_id, version_no, cst_key, cst_firstname, cst_lastname, cst_marital_sta
   WHERE valid_from <= DATE '2022-06-30' AND (valid_to IS NULL OR DATE '2022-06-30' <= valid_to)
 ) WHERE rn = 1
 """
+

@@ -90,8 +90,13 @@ def _sales_by_key_and_date(sales: DataFrame, period_col, period_name: str) -> Da
     )
 
 
-def _with_category(reduced: DataFrame, sales: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
-    versions = version_on_date(sales, products)
+def _with_category(reduced: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Attaches (cat, subcat) to lines already reduced to (product key, order date) grain.
+
+    The version lookup takes its (key, date) pairs from the reduced table itself, so the
+    order lines are scanned and aggregated once.
+    """
+    versions = version_on_date(reduced, products)
     out = left_lookup(reduced, versions, ["sls_prd_key", "sls_order_dt"], ["__k", "__d"])
     return left_lookup(out, product_categories(products, categories), ["prd_id"], ["__pid"])
 
@@ -100,7 +105,7 @@ def sales_by_category_year(sales: DataFrame, products: DataFrame, categories: Da
     """Revenue, quantity and lines per order year, category and subcategory."""
     dated = sales.filter(F.col("sls_order_dt").isNotNull())
     reduced = _sales_by_key_and_date(dated, F.year("sls_order_dt"), "order_year")
-    tagged = _with_category(reduced, dated, products, categories)
+    tagged = _with_category(reduced, products, categories)
     return tagged.groupBy("order_year", "cat", "subcat").agg(
         _sum_long("revenue").alias("revenue"),
         _sum_long("quantity").alias("quantity"),
@@ -111,7 +116,7 @@ def sales_by_category_year(sales: DataFrame, products: DataFrame, categories: Da
 def category_revenue_share(sales: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Each category's revenue and its share of all revenue (all order dates, NULL included)."""
     reduced = _sales_by_key_and_date(sales, F.lit(0), "__all")
-    tagged = _with_category(reduced, sales, products, categories)
+    tagged = _with_category(reduced, products, categories)
     per_cat = tagged.groupBy("cat").agg(_sum_long("revenue").alias("revenue"))
     # One row per category: the whole-table window is bounded by the category list.
     total = F.sum("revenue").over(Window.partitionBy())

@@ -6,8 +6,8 @@
 * Anomalies: each line's amount is scored against the lines of the same product with a
   robust z-score, (amount - median) / (1.4826 * MAD), median and MAD taken with
   mergeable quantile sketches per product; |score| above 3.5 is flagged.
-* Fuzzy matching: CRM and ERP customer records are paired when their normalised keys
-  are equal or one edit apart. Candidates are found by joining on one-character
+* Fuzzy matching: current CRM customers and ERP identities (ERP records collapsed per
+  normalised key) are paired when their normalised keys are equal or one edit apart. Candidates are found by joining on one-character
   deletion variants of the keys, so only keys sharing a variant meet; every variant is
   shared by at most (key length x alphabet size) distinct keys per side, whatever the
   data volume. Gender codes then confirm or contradict the pair.
@@ -40,10 +40,13 @@ def customer_features(sales: DataFrame, customers: DataFrame, as_of: str) -> Dat
 
     Customers without order lines get NULL recency and zero orders and spend.
     """
-    per = sales.filter(F.col("sls_cust_id").isNotNull()).groupBy(F.col("sls_cust_id").alias("cst_id")).agg(
-        F.max("sls_order_dt").alias("last_order"),
-        F.count_distinct("sls_ord_num").alias("orders"),
-        F.coalesce(F.sum("sls_sales"), F.lit(0)).cast("long").alias("revenue"),
+    per_order = sales.filter(F.col("sls_cust_id").isNotNull()).groupBy("sls_cust_id", "sls_ord_num").agg(
+        F.max("sls_order_dt").alias("last_order"), F.sum("sls_sales").alias("revenue")
+    )
+    per = per_order.groupBy(F.col("sls_cust_id").alias("cst_id")).agg(
+        F.max("last_order").alias("last_order"),
+        F.count("sls_ord_num").alias("orders"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("long").alias("revenue"),
     )
     base = customers.select("cst_id").distinct()
     out = base.join(per, "cst_id", "left")
@@ -145,25 +148,41 @@ def _gender(c: Column) -> Column:
     return F.when(g.isin("F", "FEMALE"), "F").when(g.isin("M", "MALE"), "M")
 
 
+def erp_identities(demographics: DataFrame) -> DataFrame:
+    """ERP demographic records collapsed per normalised key: one ERP identity each.
+
+    Columns: ek, cid (smallest raw id), erp_records, bdate (latest), eg (the gender code
+    when all records with a usable gender agree, else NULL).
+    """
+    rows = demographics.select(
+        "cid", "bdate", text.identity_key("cid", model.ERP_CUSTOMER_PREFIX).alias("ek"), _gender(F.col("gen")).alias("g")
+    ).filter(F.col("ek").isNotNull())
+    grouped = rows.groupBy("ek").agg(
+        F.min("cid").alias("cid"),
+        F.count(F.lit(1)).alias("erp_records"),
+        F.max("bdate").alias("bdate"),
+        F.min("g").alias("g_lo"),
+        F.max("g").alias("g_hi"),
+    )
+    return grouped.withColumn("eg", F.when(F.col("g_lo") == F.col("g_hi"), F.col("g_lo"))).drop("g_lo", "g_hi")
+
+
 def customer_fuzzy_matching(customers: DataFrame, demographics: DataFrame) -> DataFrame:
-    """Pairs of CRM customer and ERP demographic records that likely describe one person.
+    """Pairs of current CRM customers and ERP identities that likely describe one person.
 
     A pair needs normalised keys at edit distance 0 or 1 and no contradicting gender.
-    Columns: cst_id, cst_key, cid, bdate, key_distance, gender_agrees (NULL when either
-    side has no usable gender), match ('exact' or 'fuzzy').
+    Each customer id meets at most (key length x alphabet size) ERP keys, so the output
+    grows with the number of customers, not with the square of a shared key's records.
+    Columns: cst_id, cst_key, erp_key, cid, erp_records, bdate, key_distance,
+    gender_agrees (NULL when either side has no usable gender), match ('exact' or 'fuzzy').
     """
-    crm = (
-        customers.select("cst_id", "cst_key", text.identity_key("cst_key", model.ERP_CUSTOMER_PREFIX).alias("ck"), _gender(F.col("cst_gndr")).alias("cg"))
-        .filter(F.col("ck").isNotNull() & F.col("cst_id").isNotNull())
-        .distinct()
-    )
-    erp = (
-        demographics.select("cid", "bdate", text.identity_key("cid", model.ERP_CUSTOMER_PREFIX).alias("ek"), _gender(F.col("gen")).alias("eg"))
-        .filter(F.col("ek").isNotNull())
-        .distinct()
-    )
+    crm = customers.select(
+        "cst_id", "cst_key", text.identity_key("cst_key", model.ERP_CUSTOMER_PREFIX).alias("ck"),
+        _gender(F.col("cst_gndr")).alias("cg"),
+    ).filter(F.col("ck").isNotNull() & F.col("cst_id").isNotNull())
+    erp = erp_identities(demographics)
     ck_var = crm.select("ck").distinct().select("ck", F.explode(deletion_variants(F.col("ck"))).alias("v"))
-    ek_var = erp.select("ek").distinct().select("ek", F.explode(deletion_variants(F.col("ek"))).alias("v"))
+    ek_var = erp.select("ek").select("ek", F.explode(deletion_variants(F.col("ek"))).alias("v"))
     key_pairs = (
         ck_var.join(ek_var, "v")
         .select("ck", "ek")
@@ -177,12 +196,15 @@ def customer_fuzzy_matching(customers: DataFrame, demographics: DataFrame) -> Da
         pairs.withColumn("gender_agrees", agrees)
         .filter(F.coalesce(F.col("gender_agrees"), F.lit(True)))
         .select(
-            "cst_id", "cst_key", "cid", "bdate", F.col("key_distance").cast("int"), "gender_agrees",
+            "cst_id", "cst_key", F.col("ek").alias("erp_key"), "cid", "erp_records", "bdate",
+            F.col("key_distance").cast("int"), "gender_agrees",
             F.when(F.col("key_distance") == 0, "exact").otherwise("fuzzy").alias("match"),
         )
-        .distinct()
     )
 
 
-def customer_fuzzy_matching_from(spark: SparkSession, root: str) -> DataFrame:
-    return customer_fuzzy_matching(read_table(spark, root, "crm_cust_info"), read_table(spark, root, "erp_cust_az12"))
+def customer_fuzzy_matching_from(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    as_of = resolve_as_of(spark, as_of)
+    return customer_fuzzy_matching(
+        silver_table(spark, root, "crm_cust_info", as_of), read_table(spark, root, "erp_cust_az12")
+    )

@@ -91,15 +91,26 @@ def sales_line_duplicates(raw_sales: DataFrame) -> DataFrame:
 
 
 def order_totals(sales: DataFrame) -> DataFrame:
-    """One summary row per order number (NULL is one group)."""
-    return sales.groupBy("sls_ord_num").agg(
+    """One summary row per order number (NULL is one group).
+
+    Lines are collapsed to (order, customer) first, so the distinct customer count is a
+    plain count over a few rows per order.
+    """
+    per_customer = sales.groupBy("sls_ord_num", "sls_cust_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("sls_cust_id").alias("customers"),
-        F.sum("sls_quantity").cast("long").alias("quantity"),
-        F.sum("sls_sales").cast("long").alias("sales"),
+        F.sum("sls_quantity").alias("quantity"),
+        F.sum("sls_sales").alias("sales"),
         F.min("sls_order_dt").alias("order_dt"),
         F.max("sls_ship_dt").alias("last_ship_dt"),
     )
+    return per_customer.groupBy("sls_ord_num").agg(
+        F.sum("lines").cast("long").alias("lines"),
+        F.count("sls_cust_id").alias("customers"),
+        F.sum("quantity").cast("long").alias("quantity"),
+        F.sum("sales").cast("long").alias("sales"),
+        F.min("order_dt").alias("order_dt"),
+        F.max("last_ship_dt").alias("last_ship_dt"),
+    )
 
 
 def distinct_with_null(c: Column) -> Column:

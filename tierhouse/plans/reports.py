@@ -31,18 +31,28 @@ def _sum_long(c: str):
 
 
 def monthly_sales_summary(sales: DataFrame) -> DataFrame:
-    """Revenue, quantity, orders, customers and lines per calendar month of the order date."""
-    return (
+    """Revenue, quantity, orders, customers and lines per calendar month of the order date.
+
+    Lines are first collapsed to one row per (month, order, customer) by a partial
+    aggregate, so the distinct counts run over orders instead of an expanded copy of
+    every line.
+    """
+    per_order = (
         sales.filter(F.col("sls_order_dt").isNotNull())
-        .groupBy(dates.month_start("sls_order_dt").alias("order_month"))
+        .groupBy(dates.month_start("sls_order_dt").alias("order_month"), "sls_ord_num", "sls_cust_id")
         .agg(
-            _sum_long("sls_sales").alias("revenue"),
-            _sum_long("sls_quantity").alias("quantity"),
-            F.count_distinct("sls_ord_num").alias("orders"),
-            F.count_distinct("sls_cust_id").alias("customers"),
+            F.sum("sls_sales").alias("revenue"),
+            F.sum("sls_quantity").alias("quantity"),
             F.count(F.lit(1)).alias("lines"),
         )
     )
+    return per_order.groupBy("order_month").agg(
+        _sum_long("revenue").alias("revenue"),
+        _sum_long("quantity").alias("quantity"),
+        F.count_distinct("sls_ord_num").alias("orders"),
+        F.count_distinct("sls_cust_id").alias("customers"),
+        F.sum("lines").cast("long").alias("lines"),
+    )
 
 
 def running_monthly_revenue(monthly: DataFrame) -> DataFrame:
@@ -158,14 +168,29 @@ def top_products_by_year(sales: DataFrame, k: int = 10) -> DataFrame:
 
 
 def customer_lifetime_summary(sales: DataFrame, as_of: str) -> DataFrame:
-    """Per buying customer: first and last order, orders, lines, quantity, revenue, lifespan, recency."""
-    agg = sales.filter(F.col("sls_cust_id").isNotNull()).groupBy("sls_cust_id").agg(
-        F.min("sls_order_dt").alias("first_order"),
-        F.max("sls_order_dt").alias("last_order"),
-        F.count_distinct("sls_ord_num").alias("orders"),
-        F.count(F.lit(1)).alias("lines"),
-        _sum_long("sls_quantity").alias("quantity"),
-        _sum_long("sls_sales").alias("revenue"),
+    """Per buying customer: first and last order, orders, lines, quantity, revenue, lifespan, recency.
+
+    Lines are collapsed to (customer, order) first, so counting a customer's orders is a
+    plain count instead of a distinct count over every line.
+    """
+    per_order = (
+        sales.filter(F.col("sls_cust_id").isNotNull())
+        .groupBy("sls_cust_id", "sls_ord_num")
+        .agg(
+            F.min("sls_order_dt").alias("first_order"),
+            F.max("sls_order_dt").alias("last_order"),
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("sls_quantity").alias("quantity"),
+            F.sum("sls_sales").alias("revenue"),
+        )
+    )
+    agg = per_order.groupBy("sls_cust_id").agg(
+        F.min("first_order").alias("first_order"),
+        F.max("last_order").alias("last_order"),
+        F.count("sls_ord_num").alias("orders"),
+        F.sum("lines").cast("long").alias("lines"),
+        _sum_long("quantity").alias("quantity"),
+        _sum_long("revenue").alias("revenue"),
     )
     return agg.withColumns(
         {

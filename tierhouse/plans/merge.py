@@ -4,7 +4,9 @@ Sales are insert-only: the delivery's distinct rows that the table does not hold
 appended as a new part, so the existing table is never rewritten and applying the same
 delivery again adds nothing. Customers are upserted: only customer ids named by the
 delivery are recomputed (from their stored raw versions plus the delivered ones) and
-swapped into the cleaned table, so the result equals cleaning all versions at once.
+swapped into the cleaned table, so the result equals cleaning all versions at once; the
+cleaned table is kept in hash buckets of the customer id, and only the buckets holding a
+delivered id are rewritten.
 """
 
 from __future__ import annotations
@@ -54,30 +56,40 @@ def merge_sales(store: LayerStore, delivery_lines: DataFrame) -> int:
     return n
 
 
-def upsert_customers(current: DataFrame, stored_raw: DataFrame, delivered_raw: DataFrame, as_of: str) -> DataFrame:
-    """The cleaned customer table after merging delivered raw versions.
+def refreshed_customers(stored_raw: DataFrame, delivered_raw: DataFrame, as_of: str) -> tuple[DataFrame, DataFrame]:
+    """The customer ids a delivery names, and their cleaned rows after it.
 
-    Customer ids the delivery does not name keep their cleaned row; for the others the
-    newest of their stored and delivered raw versions is cleaned afresh.
+    For each named id the newest of its stored and delivered raw versions is cleaned
+    afresh; ids the delivery does not name are untouched.
     """
-    touched = delivered_raw.select(F.col("cst_id").alias("__id")).filter(F.col("__id").isNotNull()).distinct()
-    candidates = stored_raw.join(touched, stored_raw["cst_id"] == touched["__id"], "left_semi").unionByName(
-        delivered_raw.select(*CUSTOMER_COLUMNS)
-    )
-    refreshed = silver.clean_customers(candidates, as_of)
-    kept = current.join(touched, current["cst_id"] == touched["__id"], "left_anti")
+    touched = delivered_raw.select("cst_id").filter(F.col("cst_id").isNotNull()).distinct()
+    candidates = stored_raw.join(touched, "cst_id", "left_semi").unionByName(delivered_raw.select(*CUSTOMER_COLUMNS))
+    return touched, silver.clean_customers(candidates, as_of)
+
+
+def upsert_customers(current: DataFrame, stored_raw: DataFrame, delivered_raw: DataFrame, as_of: str) -> DataFrame:
+    """The cleaned customer table after merging delivered raw versions (as one DataFrame)."""
+    touched, refreshed = refreshed_customers(stored_raw, delivered_raw, as_of)
+    kept = current.join(touched, "cst_id", "left_anti")
     return kept.unionByName(refreshed)
 
 
-def merge_customers(store: LayerStore, delivery_lines: DataFrame, as_of: str) -> None:
-    """Upserts a customer delivery into ``silver.crm_cust_info`` and keeps its raw versions."""
+CUSTOMER_BUCKETS = 64
+
+
+def merge_customers(store: LayerStore, delivery_lines: DataFrame, as_of: str, buckets: int = CUSTOMER_BUCKETS) -> None:
+    """Upserts a customer delivery into ``silver.crm_cust_info`` and keeps its raw versions.
+
+    The silver table is stored in hash buckets of ``cst_id``; only buckets holding a
+    delivered id are rewritten.
+    """
     table = "crm_cust_info"
     parsed = delimited.parse_feed(delivery_lines, table)
     store.append_rows(delimited.rejected_rows(parsed), "quarantine", f"{table}_delivery")
     delivered = delimited.good_rows(parsed, table)
     stored_raw = store.read(model.BRONZE, table)
-    merged = upsert_customers(store.read(model.SILVER, table), stored_raw, delivered, as_of)
-    store.replace(merged, model.SILVER, table, {"as_of": as_of})
+    touched, refreshed = refreshed_customers(stored_raw, delivered, as_of)
+    store.upsert_bucketed(refreshed, touched, model.SILVER, table, "cst_id", buckets, {"as_of": as_of})
     new_raw = new_distinct_rows(stored_raw, delivered, CUSTOMER_COLUMNS)
     store.append_rows(new_raw, model.BRONZE, table)
 
@@ -95,7 +107,8 @@ def merge_customer_extract_from(spark: SparkSession, root: str, as_of: str | Non
     as_of = resolve_as_of(spark, as_of)
     store = LayerStore(spark, new_work_dir(spark, "warehouse"), register=False)
     store.adopt(model.BRONZE, "crm_cust_info", table_path(root, "crm_cust_info"))
-    store.replace(silver.clean_customers(store.read(model.BRONZE, "crm_cust_info"), as_of), model.SILVER, "crm_cust_info")
+    current = silver.clean_customers(store.read(model.BRONZE, "crm_cust_info"), as_of)
+    store.replace_bucketed(current, model.SILVER, "crm_cust_info", "cst_id", CUSTOMER_BUCKETS)
     merge_customers(store, read_table(spark, root, "extract_lines"), as_of)
     return store.read(model.SILVER, "crm_cust_info")
 

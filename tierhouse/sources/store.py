@@ -9,6 +9,12 @@ Readers take the newest committed version, so a load that fails midway leaves th
 previous contents in place and a reader never sees a half-written table. Nothing is
 deleted: old parts stay until a retention job outside this library removes them.
 
+Keyed tables that take upserts are stored in hash buckets of their key
+(:meth:`LayerStore.replace_bucketed`, :meth:`LayerStore.upsert_bucketed`): an upsert
+rewrites only the buckets its changed keys fall in, and the new version lists the old
+folders of every other bucket, so the cost of a small upsert does not grow with the
+table.
+
 When the session has a catalog, published tables are also registered as
 ``<layer>.<table>`` pointing at their current version.
 """
@@ -20,9 +26,11 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMITS = "_commits"
+BUCKET = "__bucket"
 
 
 class LayerStore:
@@ -150,6 +158,79 @@ class LayerStore:
             return None
         return self.replace(self.spark.createDataFrame([], schema), layer, table)
 
+    # ---- bucketed tables -----------------------------------------------------------
+    @staticmethod
+    def bucket_of(key: str, buckets: int):
+        return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+    def _write_buckets(self, df: DataFrame, layer: str, table: str, key: str, buckets: int) -> tuple[str, dict]:
+        path = f"{self.table_dir(layer, table)}/{self._new_version()}"
+        df.withColumn(BUCKET, self.bucket_of(key, buckets)).write.partitionBy(BUCKET).parquet(path)
+        found = {}
+        for st in self._fs.listStatus(self._Path(path)):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith(f"{BUCKET}="):
+                found[name.split("=", 1)[1]] = [f"{path}/{name}"]
+        return path, found
+
+    def _commit_buckets(self, layer: str, table: str, path: str, by_bucket: dict, info: dict) -> None:
+        parts = [p for b in sorted(by_bucket, key=int) for p in by_bucket[b]]
+        name = path.rstrip("/").rsplit("/", 1)[-1]
+        body = dict(info, parts=parts, buckets=by_bucket)
+        marker = self._Path(f"{self._commit_dir(layer, table)}/{name}")
+        out = self._fs.create(marker, False)
+        try:
+            out.write(bytearray(json.dumps(body).encode("utf-8")))
+        finally:
+            out.close()
+
+    def read_table(self, layer: str, table: str, schema: T.StructType) -> DataFrame:
+        """Reads a table that may have no rows yet in any bucket (then an empty frame)."""
+        if self.parts(layer, table):
+            return self.read(layer, table)
+        return self.spark.createDataFrame([], schema)
+
+    def replace_bucketed(
+        self, df: DataFrame, layer: str, table: str, key: str, buckets: int, info: dict | None = None
+    ) -> None:
+        """Full refresh of a keyed table, stored in ``buckets`` hash buckets of ``key``."""
+        path, found = self._write_buckets(df, layer, table, key, buckets)
+        self._commit_buckets(layer, table, path, found, dict(info or {}, bucket_key=key, bucket_count=buckets))
+
+    def upsert_bucketed(
+        self, changed: DataFrame, changed_keys: DataFrame, layer: str, table: str, key: str, buckets: int,
+        info: dict | None = None,
+    ) -> None:
+        """Replaces every row whose ``key`` is in ``changed_keys`` by the rows of ``changed``.
+
+        Only the buckets holding a changed key are read and rewritten; the new version
+        keeps the folders of all other buckets. ``changed_keys`` has one column named
+        ``key``; NULL is a key like any other.
+        """
+        old_info = self.commit_info(layer, table)
+        if old_info and old_info.get("bucket_count") not in (None, buckets):
+            raise ValueError(f"{layer}.{table} is stored in {old_info['bucket_count']} buckets, not {buckets}")
+        old = {b: list(ps) for b, ps in old_info.get("buckets", {}).items()}
+        if old_info.get("parts") and "buckets" not in old_info:
+            # A table stored unbucketed is rewritten once, whole, into buckets.
+            touched = list(range(buckets))
+            reread = list(old_info["parts"])
+        else:
+            touched = sorted(
+                {r[0] for r in changed_keys.select(self.bucket_of(key, buckets)).distinct().collect()}
+            )
+            reread = [p for b in touched for p in old.get(str(b), [])]
+        rows = changed
+        if reread:
+            keys = changed_keys.select(F.col(key).alias("__key")).distinct()
+            previous = self.spark.read.parquet(*reread)
+            kept = previous.join(keys, previous[key].eqNullSafe(keys["__key"]), "left_anti")
+            rows = kept.unionByName(changed.select(*previous.columns))
+        path, written = self._write_buckets(rows, layer, table, key, buckets)
+        merged = {b: ps for b, ps in old.items() if int(b) not in touched}
+        merged.update(written)
+        self._commit_buckets(layer, table, path, merged, dict(info or {}, bucket_key=key, bucket_count=buckets))
+
     # ---- catalog -----------------------------------------------------------------
     def ensure_namespace(self, layer: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")

@@ -4,7 +4,7 @@ Customers: a stateful aggregate keeps, per customer id, the raw record that wins
 cleaning rule (latest create date, NULL losing, ties by the raw columns ascending). The
 winner is a ``min`` over an order-preserving struct, so it merges partially like any
 aggregate and needs one state row per customer. Each micro-batch upserts the changed
-winners into the silver table.
+winners into the silver table, rewriting only the hash buckets of the changed ids.
 
 Products: arriving versions are appended to the stored raw versions; the validity
 intervals of every raw product key the batch touches are recomputed from all of that
@@ -28,6 +28,8 @@ PRODUCTS = "crm_prd_info"
 CUSTOMER_COLUMNS = model.columns_of(model.BRONZE_SCHEMAS[CUSTOMERS])
 PRODUCT_COLUMNS = [c for c in model.columns_of(model.SILVER_SCHEMAS[PRODUCTS]) if c != model.LOAD_STAMP]
 SOURCE_KEY = "source_prd_key"
+# Hash buckets of the cleaned tables; an upsert rewrites only the buckets it touches.
+BUCKETS = 64
 
 
 def customer_winner(df: DataFrame) -> DataFrame:
@@ -43,17 +45,17 @@ def customer_winner(df: DataFrame) -> DataFrame:
 
 
 def stream_customer_upserts(
-    spark: SparkSession, folder: str, pattern: str, store: LayerStore, checkpoint: str, max_files: int | None = None
+    spark: SparkSession, folder: str, pattern: str, store: LayerStore, checkpoint: str, max_files: int | None = None,
+    buckets: int = BUCKETS,
 ) -> None:
     """Keeps ``silver.crm_cust_info`` equal to the cleaned newest record of every customer seen."""
     winners = customer_winner(file_stream(spark, folder, pattern, model.BRONZE_SCHEMAS[CUSTOMERS], max_files))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         changed = silver.tidy_customers(batch).select(*CUSTOMER_COLUMNS)
-        if store.exists(model.SILVER, CUSTOMERS):
-            kept = store.read(model.SILVER, CUSTOMERS).join(batch.select("cst_id"), "cst_id", "left_anti")
-            changed = kept.unionByName(changed)
-        store.replace(changed, model.SILVER, CUSTOMERS, {"batch_id": batch_id})
+        store.upsert_bucketed(
+            changed, batch.select("cst_id"), model.SILVER, CUSTOMERS, "cst_id", buckets, {"batch_id": batch_id}
+        )
 
     writer = winners.writeStream.outputMode("update").foreachBatch(once_per_batch(store, model.SILVER, CUSTOMERS, upsert))
     run_to_completion(writer, checkpoint)
@@ -67,7 +69,8 @@ def stream_customer_upserts_from(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_product_versions(
-    spark: SparkSession, folder: str, pattern: str, store: LayerStore, checkpoint: str, max_files: int | None = None
+    spark: SparkSession, folder: str, pattern: str, store: LayerStore, checkpoint: str, max_files: int | None = None,
+    buckets: int = BUCKETS,
 ) -> None:
     """Merges arriving product versions into ``silver.crm_prd_info``, reclosing intervals per key."""
     arriving = file_stream(spark, folder, pattern, model.BRONZE_SCHEMAS[PRODUCTS], max_files)
@@ -75,15 +78,11 @@ def stream_product_versions(
     def merge(batch: DataFrame, batch_id: int) -> None:
         if store.commit_info(model.BRONZE, PRODUCTS).get("batch_id", -1) < batch_id:
             store.append_rows(batch, model.BRONZE, PRODUCTS, {"batch_id": batch_id})
-        touched = batch.select(F.col("prd_key").alias("__k")).distinct()
+        touched = batch.select(F.col("prd_key").alias(SOURCE_KEY)).distinct()
         raw = store.read(model.BRONZE, PRODUCTS)
-        affected = raw.join(touched, raw["prd_key"].eqNullSafe(touched["__k"]), "left_semi")
+        affected = raw.join(touched, raw["prd_key"].eqNullSafe(touched[SOURCE_KEY]), "left_semi")
         rebuilt = silver.clean_product_versions(affected, SOURCE_KEY).select(*PRODUCT_COLUMNS, SOURCE_KEY)
-        if store.exists(model.SILVER, PRODUCTS):
-            old = store.read(model.SILVER, PRODUCTS)
-            kept = old.join(touched, old[SOURCE_KEY].eqNullSafe(touched["__k"]), "left_anti")
-            rebuilt = kept.unionByName(rebuilt)
-        store.replace(rebuilt, model.SILVER, PRODUCTS, {"batch_id": batch_id})
+        store.upsert_bucketed(rebuilt, touched, model.SILVER, PRODUCTS, SOURCE_KEY, buckets, {"batch_id": batch_id})
 
     writer = arriving.writeStream.foreachBatch(once_per_batch(store, model.SILVER, PRODUCTS, merge))
     run_to_completion(writer, checkpoint)

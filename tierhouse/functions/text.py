@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 CR = "\r"
 LF = "\n"
-NBSP = " "
+NBSP = "\u00a0"
 
 
 def col(c: str | Column) -> Column:

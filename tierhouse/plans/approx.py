@@ -64,19 +64,19 @@ def approx_frequent_products(raw_sales: DataFrame, support: float = 0.01) -> Dat
 def approx_column_cardinality(tables: dict[str, DataFrame]) -> DataFrame:
     """Estimated distinct non-NULL values of every column, one scan per table.
 
-    Each row is unpivoted into (column, value-as-text) pairs and one sketch is kept per
-    column, so a wide table costs one small sketch per column rather than one very wide
-    aggregate buffer. The text form of an integer, date or timestamp is unique to its
-    value, so distinct texts count distinct values. Columns of an empty table get 0.
+    Each row is unpivoted into (column, 64-bit hash of the value) pairs and one sketch is
+    kept per column, so a wide table costs one small sketch per column rather than one
+    very wide aggregate buffer, and every column type feeds the sketch the same way.
+    NULLs stay NULL and are not counted. Columns of an empty table get 0.
     """
     spark = next(iter(tables.values())).sparkSession
     out = None
     for table, df in tables.items():
-        pairs = df.select(
-            F.explode(
-                F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in df.columns])
-            ).alias("p")
-        )
+        hashed = [
+            F.struct(F.lit(c).alias("column_name"), F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("v"))
+            for c in df.columns
+        ]
+        pairs = df.select(F.explode(F.array(*hashed)).alias("p"))
         part = (
             pairs.groupBy(F.col("p.column_name").alias("column_name"))
             .agg(F.approx_count_distinct("p.v", DISTINCT_RSD).alias("distinct_values"))

@@ -91,9 +91,12 @@ class LayerStore:
         return self.current(layer, table) is not None
 
     def read(self, layer: str, table: str) -> DataFrame:
-        parts = self.parts(layer, table)
-        if not parts:
+        info = self.commit_info(layer, table)
+        if not info:
             raise FileNotFoundError(f"{layer}.{table} has no committed version under {self.root}")
+        parts = info.get("parts", [])
+        if not parts:
+            raise FileNotFoundError(f"{layer}.{table} has a committed version with no rows; use read_table")
         return self.spark.read.parquet(*parts)
 
     # ---- writing -----------------------------------------------------------------
@@ -183,8 +186,12 @@ class LayerStore:
             out.write(bytearray(json.dumps(body).encode("utf-8")))
         finally:
             out.close()
+        if self.register and self.spark.catalog.tableExists(f"{layer}.{table}"):
+            # One catalog location cannot describe parts spread over versions; a bucketed
+            # table is read through the store. Dropping the entry removes no files.
+            self.spark.sql(f"DROP TABLE {layer}.{table}")
 
-    def read_table(self, layer: str, table: str, schema: T.StructType) -> DataFrame:
+    def read_table(self, layer: str, table: str, schema: T.StructType | str) -> DataFrame:
         """Reads a table that may have no rows yet in any bucket (then an empty frame)."""
         if self.parts(layer, table):
             return self.read(layer, table)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tierhouse import model
 from tierhouse.plans import silver
@@ -65,7 +66,7 @@ def stream_customer_upserts_from(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "stream-customer-upserts")
     store = LayerStore(spark, work, register=False)
     stream_customer_upserts(spark, root, f"{CUSTOMERS}.parquet", store, f"{work}/_checkpoint")
-    return store.read(model.SILVER, CUSTOMERS)
+    return store.read_table(model.SILVER, CUSTOMERS, model.bronze_schema(CUSTOMERS))
 
 
 def stream_product_versions(
@@ -92,7 +93,8 @@ def stream_product_versions_from(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "stream-product-versions")
     store = LayerStore(spark, work, register=False)
     stream_product_versions(spark, root, f"{PRODUCTS}.parquet", store, f"{work}/_checkpoint")
-    return store.read(model.SILVER, PRODUCTS).select(*PRODUCT_COLUMNS)
+    schema = T.StructType([f for f in model.silver_schema(PRODUCTS).fields if f.name != model.LOAD_STAMP])
+    return store.read_table(model.SILVER, PRODUCTS, schema.add(SOURCE_KEY, "string")).select(*PRODUCT_COLUMNS)
 
 
 # ---- Oracle SQL (DuckDB): the final state once every row has arrived ---------------------

@@ -70,6 +70,9 @@ def customer_segments(features: DataFrame, k: int = SEGMENTS, seed: int = SEED)
             "__m": F.log1p(F.greatest(F.col("revenue"), F.lit(0)).cast("double")),
         }
     )
+    never = features.filter(F.col("orders") == 0).withColumn("segment", F.lit(0))
+    if buyers.limit(1).count() == 0:
+        return never
     assembled = VectorAssembler(inputCols=["__r", "__f", "__m"], outputCol="__raw").transform(buyers)
     scaler = StandardScaler(inputCol="__raw", outputCol="__x", withMean=True, withStd=True).fit(assembled)
     scaled = scaler.transform(assembled)
@@ -89,7 +92,6 @@ def customer_segments(features: DataFrame, k: int = SEGMENTS, seed: int = SEED)
     labelled = clustered.join(F.broadcast(ranks), "__cluster").select(
         "cst_id", "recency_days", "orders", "revenue", F.col("segment").cast("int")
     )
-    never = features.filter(F.col("orders") == 0).withColumn("segment", F.lit(0))
     return labelled.unionByName(never)
 
 

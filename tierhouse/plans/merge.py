@@ -43,9 +43,15 @@ def new_distinct_rows(existing: DataFrame, delivery: DataFrame, columns: list[st
 
 
 def merge_sales(store: LayerStore, delivery_lines: DataFrame) -> int:
-    """Appends the delivery's new order lines to ``bronze.crm_sales_details``; returns rows added."""
+    """Appends the delivery's new order lines to ``bronze.crm_sales_details``; returns rows added.
+
+    A delivery without a sales file changes nothing.
+    """
     table = "crm_sales_details"
-    parsed = delimited.parse_feed(delivery_lines, table)
+    try:
+        parsed = delimited.parse_feed(delivery_lines, table)
+    except delimited.FeedMissing:
+        return 0
     store.append_rows(delimited.rejected_rows(parsed), "quarantine", f"{table}_delivery")
     existing = store.read(model.BRONZE, table)
     added = new_distinct_rows(existing, delimited.good_rows(parsed, table), SALES_COLUMNS)
@@ -81,10 +87,13 @@ def merge_customers(store: LayerStore, delivery_lines: DataFrame, as_of: str, bu
     """Upserts a customer delivery into ``silver.crm_cust_info`` and keeps its raw versions.
 
     The silver table is stored in hash buckets of ``cst_id``; only buckets holding a
-    delivered id are rewritten.
+    delivered id are rewritten. A delivery without a customer file changes nothing.
     """
     table = "crm_cust_info"
-    parsed = delimited.parse_feed(delivery_lines, table)
+    try:
+        parsed = delimited.parse_feed(delivery_lines, table)
+    except delimited.FeedMissing:
+        return
     store.append_rows(delimited.rejected_rows(parsed), "quarantine", f"{table}_delivery")
     delivered = delimited.good_rows(parsed, table)
     stored_raw = store.read(model.BRONZE, table)
@@ -110,7 +119,7 @@ def merge_customer_extract_from(spark: SparkSession, root: str, as_of: str | Non
     current = silver.clean_customers(store.read(model.BRONZE, "crm_cust_info"), as_of)
     store.replace_bucketed(current, model.SILVER, "crm_cust_info", "cst_id", CUSTOMER_BUCKETS)
     merge_customers(store, read_table(spark, root, "extract_lines"), as_of)
-    return store.read(model.SILVER, "crm_cust_info")
+    return store.read_table(model.SILVER, "crm_cust_info", model.SILVER_SCHEMAS["crm_cust_info"])
 
 
 # ---- Oracle SQL (DuckDB) -----------------------------------------------------------------

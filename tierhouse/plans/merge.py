@@ -80,10 +80,13 @@ def upsert_customers(current: DataFrame, stored_raw: DataFrame, delivered_raw: D
     return kept.unionByName(refreshed)
 
 
-CUSTOMER_BUCKETS = 64
+# Bucket count of the cleaned customer table; None keeps the table's own or the session default.
+CUSTOMER_BUCKETS: int | None = None
 
 
-def merge_customers(store: LayerStore, delivery_lines: DataFrame, as_of: str, buckets: int = CUSTOMER_BUCKETS) -> None:
+def merge_customers(
+    store: LayerStore, delivery_lines: DataFrame, as_of: str, buckets: int | None = CUSTOMER_BUCKETS
+) -> None:
     """Upserts a customer delivery into ``silver.crm_cust_info`` and keeps its raw versions.
 
     The silver table is stored in hash buckets of ``cst_id``; only buckets holding a
@@ -98,7 +101,7 @@ def merge_customers(store: LayerStore, delivery_lines: DataFrame, as_of: str, bu
     delivered = delimited.good_rows(parsed, table)
     stored_raw = store.read(model.BRONZE, table)
     touched, refreshed = refreshed_customers(stored_raw, delivered, as_of)
-    store.upsert_bucketed(refreshed, touched, model.SILVER, table, "cst_id", buckets, {"as_of": as_of})
+    store.upsert_bucketed(refreshed, touched, model.SILVER, table, "cst_id", buckets, info={"as_of": as_of})
     new_raw = new_distinct_rows(stored_raw, delivered, CUSTOMER_COLUMNS)
     store.append_rows(new_raw, model.BRONZE, table)
 

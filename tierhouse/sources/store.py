@@ -166,9 +166,18 @@ class LayerStore:
     def bucket_of(key: str, buckets: int):
         return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
+    def bucket_count(self, layer: str, table: str, buckets: int | None = None) -> int:
+        """The table's bucket count: as stored, else as given, else the shuffle partitions."""
+        stored = self.commit_info(layer, table).get("bucket_count")
+        if stored:
+            return int(stored)
+        return int(buckets or self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
     def _write_buckets(self, df: DataFrame, layer: str, table: str, key: str, buckets: int) -> tuple[str, dict]:
         path = f"{self.table_dir(layer, table)}/{self._new_version()}"
-        df.withColumn(BUCKET, self.bucket_of(key, buckets)).write.partitionBy(BUCKET).parquet(path)
+        tagged = df.withColumn(BUCKET, self.bucket_of(key, buckets))
+        # One writer per bucket, so each bucket is one file rather than one per task.
+        tagged.repartition(buckets, BUCKET).write.partitionBy(BUCKET).parquet(path)
         found = {}
         for st in self._fs.listStatus(self._Path(path)):
             name = st.getPath().getName()
@@ -198,15 +207,19 @@ class LayerStore:
         return self.spark.createDataFrame([], schema)
 
     def replace_bucketed(
-        self, df: DataFrame, layer: str, table: str, key: str, buckets: int, info: dict | None = None
+        self, df: DataFrame, layer: str, table: str, key: str, buckets: int | None = None, info: dict | None = None
     ) -> None:
-        """Full refresh of a keyed table, stored in ``buckets`` hash buckets of ``key``."""
+        """Full refresh of a keyed table, stored in hash buckets of ``key``.
+
+        The bucket count is the table's own once it exists (see :meth:`bucket_count`).
+        """
+        buckets = self.bucket_count(layer, table, buckets)
         path, found = self._write_buckets(df, layer, table, key, buckets)
         self._commit_buckets(layer, table, path, found, dict(info or {}, bucket_key=key, bucket_count=buckets))
 
     def upsert_bucketed(
-        self, changed: DataFrame, changed_keys: DataFrame, layer: str, table: str, key: str, buckets: int,
-        info: dict | None = None,
+        self, changed: DataFrame, changed_keys: DataFrame, layer: str, table: str, key: str,
+        buckets: int | None = None, info: dict | None = None,
     ) -> None:
         """Replaces every row whose ``key`` is in ``changed_keys`` by the rows of ``changed``.
 
@@ -215,8 +228,7 @@ class LayerStore:
         ``key``; NULL is a key like any other.
         """
         old_info = self.commit_info(layer, table)
-        if old_info and old_info.get("bucket_count") not in (None, buckets):
-            raise ValueError(f"{layer}.{table} is stored in {old_info['bucket_count']} buckets, not {buckets}")
+        buckets = self.bucket_count(layer, table, buckets)
         old = {b: list(ps) for b, ps in old_info.get("buckets", {}).items()}
         if old_info.get("parts") and "buckets" not in old_info:
             # A table stored unbucketed is rewritten once, whole, into buckets.

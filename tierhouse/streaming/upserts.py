@@ -29,8 +29,9 @@ PRODUCTS = "crm_prd_info"
 CUSTOMER_COLUMNS = model.columns_of(model.BRONZE_SCHEMAS[CUSTOMERS])
 PRODUCT_COLUMNS = [c for c in model.columns_of(model.SILVER_SCHEMAS[PRODUCTS]) if c != model.LOAD_STAMP]
 SOURCE_KEY = "source_prd_key"
-# Hash buckets of the cleaned tables; an upsert rewrites only the buckets it touches.
-BUCKETS = 64
+# Hash buckets of the cleaned tables (None: the table's own, else the shuffle partitions);
+# an upsert rewrites only the buckets it touches.
+BUCKETS: int | None = None
 
 
 def customer_winner(df: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def customer_winner(df: DataFrame) -> DataFrame:
 
 def stream_customer_upserts(
     spark: SparkSession, folder: str, pattern: str, store: LayerStore, checkpoint: str, max_files: int | None = None,
-    buckets: int = BUCKETS,
+    buckets: int | None = BUCKETS,
 ) -> None:
     """Keeps ``silver.crm_cust_info`` equal to the cleaned newest record of every customer seen."""
     winners = customer_winner(file_stream(spark, folder, pattern, model.BRONZE_SCHEMAS[CUSTOMERS], max_files))
@@ -55,7 +56,7 @@ def stream_customer_upserts(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         changed = silver.tidy_customers(batch).select(*CUSTOMER_COLUMNS)
         store.upsert_bucketed(
-            changed, batch.select("cst_id"), model.SILVER, CUSTOMERS, "cst_id", buckets, {"batch_id": batch_id}
+            changed, batch.select("cst_id"), model.SILVER, CUSTOMERS, "cst_id", buckets, info={"batch_id": batch_id}
         )
 
     writer = winners.writeStream.outputMode("update").foreachBatch(once_per_batch(store, model.SILVER, CUSTOMERS, upsert))
@@ -71,7 +72,7 @@ def stream_customer_upserts_from(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_product_versions(
     spark: SparkSession, folder: str, pattern: str, store: LayerStore, checkpoint: str, max_files: int | None = None,
-    buckets: int = BUCKETS,
+    buckets: int | None = BUCKETS,
 ) -> None:
     """Merges arriving product versions into ``silver.crm_prd_info``, reclosing intervals per key."""
     arriving = file_stream(spark, folder, pattern, model.BRONZE_SCHEMAS[PRODUCTS], max_files)
@@ -83,7 +84,7 @@ def stream_product_versions(
         raw = store.read(model.BRONZE, PRODUCTS)
         affected = raw.join(touched, raw["prd_key"].eqNullSafe(touched[SOURCE_KEY]), "left_semi")
         rebuilt = silver.clean_product_versions(affected, SOURCE_KEY).select(*PRODUCT_COLUMNS, SOURCE_KEY)
-        store.upsert_bucketed(rebuilt, touched, model.SILVER, PRODUCTS, SOURCE_KEY, buckets, {"batch_id": batch_id})
+        store.upsert_bucketed(rebuilt, touched, model.SILVER, PRODUCTS, SOURCE_KEY, buckets, info={"batch_id": batch_id})
 
     writer = arriving.writeStream.foreachBatch(once_per_batch(store, model.SILVER, PRODUCTS, merge))
     run_to_completion(writer, checkpoint)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions import dates
 from tierhouse.operators import history
-from tierhouse.operators.history import asc, desc
+from tierhouse.operators.history import asc
 from tierhouse.operators.joins import left_lookup
 from tierhouse.plans.gold import (
     DIM_CUSTOMERS_SQL,

@@ -163,6 +163,7 @@ def group_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits:
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = linked.join(smallest, "component").select("print", "component_id")
     ids = distinct.join(named, "print", "left").select("print", F.coalesce("component_id", "first_id").alias("component_id"))
+    ids = stored(ids, "group-ids")  # joined from files, so that Spark can split a fingerprint that very many rows share
     return prints.join(ids, "print").select("doc_id", "print", "component_id")
 
 

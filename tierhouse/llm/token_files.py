@@ -13,6 +13,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
@@ -28,14 +29,16 @@ from tierhouse.llm.tables import new_folder, read_table, stored
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 #: Words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
+MARKS = (b",", b".")
 
 
 class Encoder:
     """Token ids of whole texts.
 
     When the tokenizer drops white space and so encodes each word by itself, the ids of a
-    word are remembered. Otherwise texts are encoded whole.
+    word are remembered. Otherwise texts are encoded whole. A comma or full stop after a letter
+    is a token of its own to such a tokenizer, so the word is looked up without it.
     """
 
     def __init__(self, definition: str):
@@ -43,13 +46,20 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.width = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         ids = self._ids
-        self.by_word = ids(" ab\n cd.") == ids("ab") + ids("cd.") and not ids(" \n")
+        self.by_word = ids(" ab\n cd.,") == ids("ab") + ids("cd.,") and not ids(" \n")
+        self.by_word &= all(ids(f"it's{mark}") == ids("it's") + ids(mark) for mark in ",.")
         self.any_case = ids("ABCDEFGHIJKLMNOPQRSTUVWXYZ") == ids("abcdefghijklmnopqrstuvwxyz")
+        letters = ("abcdefghijklmnopqrstuvwxyz", "the", "tokens")
+        self.by_letters = self.by_word and all(self._letter_ids(w) == ids(w) for w in letters)
         self.words: dict[bytes, bytes] = {}
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _letter_ids(self, word: str) -> list[int]:
+        """Ids of a word of a-z alone, which has nothing to normalize or to split first."""
+        return [token.id for token in self.tokenizer.model.tokenize(word)]
+
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as they stand in the files."""
         if not self.by_word:
@@ -57,14 +67,24 @@ class Encoder:
         if self.any_case and b"<|" not in text:  # special tokens are told by their case
             text = text.lower()
         words = text.split()
-        new = list(set(words).difference(self.words))
+        new = set(words).difference(self.words)
         if len(self.words) + len(new) > REMEMBERED_WORDS:
             self.words.clear()
-            new = list(set(words))
-        found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-        self.words.update((w, np.array(e.ids, self.width).tobytes()) for w, e in zip(new, found))
+            new = set(words)
+        marked = [w for w in new if w[-1:] in MARKS and w[-2:-1].isalpha()]
+        self._learn(list(new.difference(marked).union(w[:-1] for w in marked).union(MARKS).difference(self.words)))
+        self.words.update((w, self.words[w[:-1]] + self.words[w[-1:]]) for w in marked)
         return b"".join(map(self.words.__getitem__, words))
 
+    def _learn(self, words: list[bytes]) -> None:
+        plain = [w for w in words if self.by_letters and w.isalpha() and w.islower()]
+        words = [*plain, *set(words).difference(plain)]
+        found = self.tokenizer.encode_batch([w.decode() for w in words[len(plain) :]], add_special_tokens=False)
+        ids = [*(self._letter_ids(w.decode()) for w in plain), *(e.ids for e in found)]
+        flat = np.fromiter(chain.from_iterable(ids), self.width).tobytes()
+        ends = [0, *accumulate(len(i) * self.width.itemsize for i in ids)]
+        self.words.update((w, flat[a:b]) for w, a, b in zip(words, ends, ends[1:]))
+
 
 @lru_cache(maxsize=1)
 def encoder(definition: str) -> Encoder:

@@ -34,8 +34,8 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     """For every row of ``docs`` (doc_id, text): ``n_words``, and which of its words and which items leaked.
 
     ``passages`` holds the (start, length) of every occurrence of a window, ``items`` the ids of the
-    items they come from, and ``near_items`` those of items of which most words of a window stand together
-    without matching word for word.
+    items they come from, and ``near_items`` those of items of which a window does not match word for word,
+    but most of its words stand together around its rarest one.
 
     Each window is looked up by its rarest word in the corpus. The postings of these words,
     shifted by the word's place in the window, say where the window would have to begin;

@@ -7,9 +7,16 @@ import os
 
 import duckdb
 
+from tierhouse.plans import silver
 
-def duck_rows(root, sql):
+AS_OF = "2025-01-01 00:00:00"
+
+
+def duck_rows(root, sql, spark=None):
+    """Runs SQL over the tables of ``root``; with a session, ``clean_sales`` is the job's cleaned order lines."""
     con = duckdb.connect()
+    if spark is not None and "clean_sales" in sql:
+        con.register("clean_sales", silver.clean_sales_from(spark, root, AS_OF).toArrow())
     for path in glob.glob(os.path.join(root, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
@@ -35,7 +42,7 @@ def spark_rows(df):
 
 
 def assert_same(df, root, sql, ordered=False):
-    cols, expected = duck_rows(root, sql)
+    cols, expected = duck_rows(root, sql, df.sparkSession)
     expected = [tuple(_norm(v) for v in r) for r in expected]
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
     got = spark_rows(df)

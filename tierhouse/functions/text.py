@@ -79,7 +79,7 @@ def identity_key(c: str | Column, prefix: str) -> Column:
     """
     base = F.replace(F.trim(col(c)), F.lit("-"), F.lit(""))
     no_prefix = F.when(
-        F.upper(base).startswith(prefix.upper()), F.substring(base, len(prefix) + 1, 1 << 20)
+        F.upper(base).startswith(prefix.upper()), F.substr(base, F.lit(len(prefix) + 1))
     ).otherwise(base)
     out = F.upper(no_prefix)
     return F.when(out != "", out)

@@ -20,8 +20,6 @@ from tierhouse.functions import text
 from tierhouse.session import shared_dir
 from tierhouse.sources.tables import read_table
 
-MAX_ROUNDS = 64
-
 
 def identity_edges(customers: DataFrame) -> DataFrame:
     """Distinct (id, normalised key) links of the raw customer records."""
@@ -32,7 +30,7 @@ def identity_edges(customers: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest node id of each node's component in a node-key bipartite graph.
 
     ``nodes`` has column ``cst_id``; ``edges`` has ``cst_id`` and ``key``. Returns
@@ -40,8 +38,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     """
     spark = nodes.sparkSession
     shared_dir(spark)
+    edges = edges.checkpoint()
     labels = nodes.select("cst_id").distinct().withColumn("label", F.col("cst_id")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         key_label = edges.join(labels, "cst_id").groupBy("key").agg(F.min("label").alias("key_label"))
         via_keys = edges.join(key_label, "key").groupBy("cst_id").agg(F.min("key_label").alias("cand"))
         step = labels.join(via_keys, "cst_id", "left").select(
@@ -57,7 +56,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         labels = jumped
         if changed == 0:
             return labels.withColumnRenamed("label", "group_id")
-    raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")
 
 
 def customer_identity_groups(customers: DataFrame) -> DataFrame:

@@ -137,76 +137,76 @@ def sales_amount_anomalies_from(spark: SparkSession, root: str, as_of: str | Non
 
 # ---- fuzzy matching ------------------------------------------------------------------
 
-def deletion_variants(key: Column) -> Column:
-    """The key itself and every string obtained by deleting one of its characters."""
-    n = F.length(key)
-    idx = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-    dropped = F.transform(idx, lambda i: F.concat(F.substring(key, 1, i - 1), F.substring(key, i + 1, 1 << 20)))
-    return F.array_distinct(F.concat(F.array(key), dropped))
+MAX_NAME_EDITS = 2
 
 
-def _gender(c: Column) -> Column:
-    g = F.upper(F.trim(c))
-    return F.when(g.isin("F", "FEMALE"), "F").when(g.isin("M", "MALE"), "M")
+def deletion_variants(name: Column, edits: int = MAX_NAME_EDITS) -> Column:
+    """The name and every string left after deleting up to ``edits`` of its characters.
 
+    Two names at most ``edits`` insertions, deletions or replacements apart share one of these.
+    """
+    found = F.array(name)
+    for _ in range(edits):
+        shorter = lambda s: F.transform(
+            F.sequence(F.lit(1), F.greatest(F.length(s), F.lit(1))),
+            lambda i: F.concat(F.substr(s, F.lit(1), i - 1), F.substr(s, i + 1)),
+        )
+        found = F.array_distinct(F.concat(found, F.flatten(F.transform(found, shorter))))
+    return found
 
-def erp_identities(demographics: DataFrame) -> DataFrame:
-    """ERP demographic records collapsed per normalised key: one ERP identity each.
 
-    Columns: ek, cid (smallest raw id), erp_records, bdate (latest), eg (the gender code
-    when all records with a usable gender agree, else NULL).
-    """
-    rows = demographics.select(
-        "cid", "bdate", text.identity_key("cid", model.ERP_CUSTOMER_PREFIX).alias("ek"), _gender(F.col("gen")).alias("g")
-    ).filter(F.col("ek").isNotNull())
-    grouped = rows.groupBy("ek").agg(
-        F.min("cid").alias("cid"),
-        F.count(F.lit(1)).alias("erp_records"),
-        F.max("bdate").alias("bdate"),
-        F.min("g").alias("g_lo"),
-        F.max("g").alias("g_hi"),
-    )
-    return grouped.withColumn("eg", F.when(F.col("g_lo") == F.col("g_hi"), F.col("g_lo"))).drop("g_lo", "g_hi")
+def _person(first: str, last: str) -> Column:
+    """First and last name in lower case; NULL when a part is missing or blank."""
+    parts = [F.when(F.trim(c) != "", F.lower(F.trim(c))) for c in (first, last)]
+    return F.when(parts[0].isNotNull() & parts[1].isNotNull(), F.concat_ws(" ", *parts))
+
+
+def _day_month_swapped(digits: Column) -> Column:
+    return F.concat(F.substr(digits, F.lit(1), F.lit(4)), F.substr(digits, F.lit(7)), F.substr(digits, F.lit(5), F.lit(2)))
 
 
-def customer_fuzzy_matching(customers: DataFrame, demographics: DataFrame) -> DataFrame:
-    """Pairs of current CRM customers and ERP identities that likely describe one person.
+def _meeting_points(people: DataFrame, swap: bool) -> DataFrame:
+    """Keys under which a name and birth date meet every similar one of the other source."""
+    digits = F.date_format("born", "yyyyMMdd")
+    without = [F.concat(F.substr(digits, F.lit(1), F.lit(i)), F.lit("_"), F.substr(digits, F.lit(i + 2))) for i in range(8)]
+    turned = F.concat(F.lit("swap "), _day_month_swapped(digits) if swap else digits)
+    by_date = F.transform(F.array(*without, turned), lambda d: F.struct(d.alias("born"), F.col("name").alias("name")))
+    by_name = F.transform(deletion_variants(F.col("name")), lambda n: F.struct(digits.alias("born"), n.alias("name")))
+    return people.select("name", "born").distinct().select("name", "born", F.explode(F.concat(by_name, by_date)).alias("at"))
 
-    A pair needs normalised keys at edit distance 0 or 1 and no contradicting gender.
-    Each customer id meets at most (key length x alphabet size) ERP keys, so the output
-    grows with the number of customers, not with the square of a shared key's records.
-    Columns: cst_id, cst_key, erp_key, cid, erp_records, bdate, key_distance,
-    gender_agrees (NULL when either side has no usable gender), match ('exact' or 'fuzzy').
+
+def customer_fuzzy_matching(customers: DataFrame, births: DataFrame, erp_names: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Pairs of CRM and ERP records that likely describe one person.
+
+    Names at most two edits apart pair when the birth dates are equal. Equal names also pair
+    when the dates differ in one digit or have day and month swapped, as typing errors do.
+    Records without an id, a full name or a birth date pair with nothing. Candidates meet on
+    shared spellings, so people who only share a common birth date are never compared.
+    Columns: cst_id, cid, crm_bdate, erp_bdate, name_distance (the smallest of the pair's records).
     """
-    crm = customers.select(
-        "cst_id", "cst_key", text.identity_key("cst_key", model.ERP_CUSTOMER_PREFIX).alias("ck"),
-        _gender(F.col("cst_gndr")).alias("cg"),
-    ).filter(F.col("ck").isNotNull() & F.col("cst_id").isNotNull())
-    erp = erp_identities(demographics)
-    ck_var = crm.select("ck").distinct().select("ck", F.explode(deletion_variants(F.col("ck"))).alias("v"))
-    ek_var = erp.select("ek").select("ek", F.explode(deletion_variants(F.col("ek"))).alias("v"))
-    key_pairs = (
-        ck_var.join(ek_var, "v")
-        .select("ck", "ek")
+    usable = lambda df, id_: df.where(F.col(id_).isNotNull() & F.col("name").isNotNull() & F.col("born").isNotNull()).distinct()
+    crm = customers.select("cst_id", _person("cst_firstname", "cst_lastname").alias("name"))
+    crm = usable(crm.join(births.select("cst_id", F.col("bdate").alias("born")), "cst_id"), "cst_id")
+    erp = erp_names.select("cid", _person("firstname", "lastname").alias("name"))
+    erp = usable(erp.join(demographics.select("cid", F.col("bdate").alias("born")), "cid"), "cid")
+
+    ours = _meeting_points(crm, swap=False).withColumnsRenamed({"name": "crm_name", "born": "crm_bdate"})
+    theirs = _meeting_points(erp, swap=True).withColumnsRenamed({"name": "erp_name", "born": "erp_bdate"})
+    a, b = F.date_format("crm_bdate", "yyyyMMdd"), F.date_format("erp_bdate", "yyyyMMdd")
+    mistyped = (F.levenshtein(a, b) == 1) | (a == _day_month_swapped(b))
+    alike = (
+        ours.join(theirs, "at")
+        .drop("at")
         .distinct()
-        .withColumn("key_distance", F.levenshtein("ck", "ek"))
-        .filter(F.col("key_distance") <= 1)
-    )
-    pairs = crm.join(key_pairs, "ck").join(erp, "ek")
-    agrees = F.when(F.col("cg").isNotNull() & F.col("eg").isNotNull(), F.col("cg") == F.col("eg"))
-    return (
-        pairs.withColumn("gender_agrees", agrees)
-        .filter(F.coalesce(F.col("gender_agrees"), F.lit(True)))
-        .select(
-            "cst_id", "cst_key", F.col("ek").alias("erp_key"), "cid", "erp_records", "bdate",
-            F.col("key_distance").cast("int"), "gender_agrees",
-            F.when(F.col("key_distance") == 0, "exact").otherwise("fuzzy").alias("match"),
-        )
+        .withColumn("name_distance", F.levenshtein("crm_name", "erp_name"))
+        .where(((a == b) & (F.col("name_distance") <= MAX_NAME_EDITS)) | ((F.col("name_distance") == 0) & mistyped))
     )
+    crm = crm.withColumnsRenamed({"name": "crm_name", "born": "crm_bdate"})
+    erp = erp.withColumnsRenamed({"name": "erp_name", "born": "erp_bdate"})
+    pairs = alike.join(crm, ["crm_name", "crm_bdate"]).join(erp, ["erp_name", "erp_bdate"])
+    return pairs.groupBy("cst_id", "cid", "crm_bdate", "erp_bdate").agg(F.min("name_distance").cast("int").alias("name_distance"))
 
 
 def customer_fuzzy_matching_from(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
-    as_of = resolve_as_of(spark, as_of)
-    return customer_fuzzy_matching(
-        silver_table(spark, root, "crm_cust_info", as_of), read_table(spark, root, "erp_cust_az12")
-    )
+    others = (read_table(spark, root, t) for t in ("crm_cust_birth", "erp_cust_name", "erp_cust_az12"))
+    return customer_fuzzy_matching(silver_table(spark, root, "crm_cust_info", resolve_as_of(spark, as_of)), *others)

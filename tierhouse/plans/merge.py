@@ -34,14 +34,24 @@ def _same_row(left: DataFrame, right: DataFrame, columns: list[str]):
 def new_distinct_rows(existing: DataFrame, delivery: DataFrame, columns: list[str]) -> DataFrame:
     """Distinct delivery rows equal to no existing row (all columns equal, NULL equal to NULL).
 
-    Both sides are deduplicated first (a partial aggregate), so a row repeated many
-    times costs one row per task before the anti-join's shuffle.
+    Stored rows are first reduced to those the delivery repeats, which costs no shuffle of the
+    stored table while the delivery is small enough for Spark to broadcast.
     """
     incoming = delivery.select(*columns).distinct()
-    present = existing.select(*columns).distinct()
+    stored = existing.select(*columns)
+    present = stored.join(incoming, _same_row(stored, incoming, columns), "left_semi").distinct()
     return incoming.join(present, _same_row(incoming, present, columns), "left_anti")
 
 
+def _quarantine(store: LayerStore, rejects: DataFrame, table: str) -> None:
+    """Adds the rejected lines that the quarantine does not hold yet."""
+    if store.exists("quarantine", table):
+        rejects = rejects.join(store.read("quarantine", table).select("line_id"), "line_id", "left_anti").select(rejects.columns)
+        if rejects.isEmpty():
+            return
+    store.append_rows(rejects, "quarantine", table)
+
+
 def merge_sales(store: LayerStore, delivery_lines: DataFrame) -> int:
     """Appends the delivery's new order lines to ``bronze.crm_sales_details``; returns rows added.
 
@@ -52,7 +62,7 @@ def merge_sales(store: LayerStore, delivery_lines: DataFrame) -> int:
         parsed = delimited.parse_feed(delivery_lines, table)
     except delimited.FeedMissing:
         return 0
-    store.append_rows(delimited.rejected_rows(parsed), "quarantine", f"{table}_delivery")
+    _quarantine(store, delimited.rejected_rows(parsed), f"{table}_delivery")
     existing = store.read(model.BRONZE, table)
     added = new_distinct_rows(existing, delimited.good_rows(parsed, table), SALES_COLUMNS)
     path = store.write_version(added, model.BRONZE, table)
@@ -97,9 +107,17 @@ def merge_customers(
         parsed = delimited.parse_feed(delivery_lines, table)
     except delimited.FeedMissing:
         return
-    store.append_rows(delimited.rejected_rows(parsed), "quarantine", f"{table}_delivery")
-    delivered = delimited.good_rows(parsed, table)
-    stored_raw = store.read(model.BRONZE, table)
+    _quarantine(store, delimited.rejected_rows(parsed), f"{table}_delivery")
+    merge_customer_rows(store, delimited.good_rows(parsed, table), as_of, buckets)
+
+
+def merge_customer_rows(store: LayerStore, delivered: DataFrame, as_of: str, buckets: int | None = CUSTOMER_BUCKETS) -> None:
+    """Upserts raw customer records, new or old, and adds them to the stored raw versions.
+
+    The raw versions are stored last, so that a run that stopped in between can be repeated.
+    """
+    table = "crm_cust_info"
+    stored_raw = store.read_table(model.BRONZE, table, model.bronze_schema(table))
     touched, refreshed = refreshed_customers(stored_raw, delivered, as_of)
     store.upsert_bucketed(refreshed, touched, model.SILVER, table, "cst_id", buckets, info={"as_of": as_of})
     new_raw = new_distinct_rows(stored_raw, delivered, CUSTOMER_COLUMNS)

@@ -20,7 +20,6 @@ from tierhouse.plans.silver import (
     CLEAN_DEMOGRAPHICS_SQL,
     CLEAN_LOCATIONS_SQL,
     CLEAN_PRODUCTS_SQL,
-    CLEAN_SALES_SQL,
     silver_table,
 )
 from tierhouse.session import resolve_as_of
@@ -259,12 +258,12 @@ def silver_row_reconciliation_from(spark: SparkSession, root: str, as_of: str |
 # ---- Oracle SQL (DuckDB), run instant 2025-01-01 ----------------------------------------
 
 ORPHAN_SALES_CUSTOMERS_SQL = f"""
-SELECT sls_cust_id, count(*) AS lines FROM ({CLEAN_SALES_SQL}) s
+SELECT sls_cust_id, count(*) AS lines FROM clean_sales s
 WHERE NOT EXISTS (SELECT 1 FROM ({CLEAN_CUSTOMERS_SQL}) c WHERE c.cst_id = s.sls_cust_id)
 GROUP BY sls_cust_id
 """
 ORPHAN_SALES_PRODUCTS_SQL = f"""
-SELECT sls_prd_key, count(*) AS lines FROM ({CLEAN_SALES_SQL}) s
+SELECT sls_prd_key, count(*) AS lines FROM clean_sales s
 WHERE NOT EXISTS (SELECT 1 FROM ({CLEAN_PRODUCTS_SQL}) p WHERE p.prd_key = s.sls_prd_key)
 GROUP BY sls_prd_key
 """
@@ -296,7 +295,7 @@ ORDER_TOTALS_SQL = f"""
 SELECT sls_ord_num, count(*) AS lines, count(DISTINCT sls_cust_id) AS customers,
        CAST(sum(sls_quantity) AS BIGINT) AS quantity, CAST(sum(sls_sales) AS BIGINT) AS sales,
        min(sls_order_dt) AS order_dt, max(sls_ship_dt) AS last_ship_dt
-FROM ({CLEAN_SALES_SQL}) GROUP BY sls_ord_num
+FROM clean_sales GROUP BY sls_ord_num
 """
 ORDER_CUSTOMER_CONFLICTS_SQL = """
 SELECT sls_ord_num,
@@ -336,7 +335,7 @@ SILVER_ROW_RECONCILIATION_SQL = "\nUNION ALL\n".join(
     for t, sql in (
         ("crm_cust_info", CLEAN_CUSTOMERS_SQL),
         ("crm_prd_info", CLEAN_PRODUCTS_SQL),
-        ("crm_sales_details", CLEAN_SALES_SQL),
+        ("crm_sales_details", "FROM clean_sales"),
         ("erp_cust_az12", CLEAN_DEMOGRAPHICS_SQL),
         ("erp_loc_a101", CLEAN_LOCATIONS_SQL),
         ("erp_px_cat_g1v2", CLEAN_CATEGORIES_SQL),

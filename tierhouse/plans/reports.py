@@ -22,7 +22,7 @@ from tierhouse.plans.gold import (
     dim_customers,
     version_on_date,
 )
-from tierhouse.plans.silver import CLEAN_CATEGORIES_SQL, CLEAN_PRODUCTS_SQL, CLEAN_SALES_SQL, silver_table
+from tierhouse.plans.silver import CLEAN_CATEGORIES_SQL, CLEAN_PRODUCTS_SQL, silver_table
 from tierhouse.session import resolve_as_of
 
 
@@ -130,7 +130,7 @@ def category_revenue_share(sales: DataFrame, products: DataFrame, categories: Da
     per_cat = tagged.groupBy("cat").agg(_sum_long("revenue").alias("revenue"))
     # One row per category: the whole-table window is bounded by the category list.
     total = F.sum("revenue").over(Window.partitionBy())
-    return per_cat.select("cat", "revenue", (F.col("revenue") / total).cast("double").alias("share"))
+    return per_cat.select("cat", "revenue", F.try_divide(F.col("revenue").cast("double"), total).alias("share"))
 
 
 def sales_by_country(sales: DataFrame, customers_dim: DataFrame) -> DataFrame:
@@ -326,7 +326,7 @@ MONTHLY_SALES_SUMMARY_SQL = f"""
 SELECT date_trunc('month', sls_order_dt)::DATE AS order_month,
        CAST(sum(sls_sales) AS BIGINT) AS revenue, CAST(sum(sls_quantity) AS BIGINT) AS quantity,
        count(DISTINCT sls_ord_num) AS orders, count(DISTINCT sls_cust_id) AS customers, count(*) AS lines
-FROM ({CLEAN_SALES_SQL}) WHERE sls_order_dt IS NOT NULL GROUP BY 1
+FROM clean_sales WHERE sls_order_dt IS NOT NULL GROUP BY 1
 """
 
 RUNNING_MONTHLY_REVENUE_SQL = f"""
@@ -367,7 +367,7 @@ SELECT cat, revenue, (revenue / sum(revenue) OVER ())::DOUBLE AS share FROM c
 SALES_BY_COUNTRY_SQL = f"""
 SELECT CAST(year(s.sls_order_dt) AS INTEGER) AS order_year, d.country,
        CAST(sum(s.sls_sales) AS BIGINT) AS revenue, count(DISTINCT s.sls_cust_id) AS customers, count(*) AS lines
-FROM ({CLEAN_SALES_SQL}) s LEFT JOIN ({DIM_CUSTOMERS_SQL}) d ON d.cst_id = s.sls_cust_id
+FROM clean_sales s LEFT JOIN ({DIM_CUSTOMERS_SQL}) d ON d.cst_id = s.sls_cust_id
 WHERE s.sls_order_dt IS NOT NULL
 GROUP BY 1, 2
 """
@@ -378,7 +378,7 @@ SELECT order_year, CAST(rnk AS INTEGER) AS rank, sls_prd_key, revenue FROM (
          row_number() OVER (PARTITION BY order_year ORDER BY revenue DESC NULLS LAST, sls_prd_key COLLATE "binary" ASC) AS rnk
   FROM (
     SELECT CAST(year(sls_order_dt) AS INTEGER) AS order_year, sls_prd_key, CAST(sum(sls_sales) AS BIGINT) AS revenue
-    FROM ({CLEAN_SALES_SQL}) WHERE sls_order_dt IS NOT NULL AND sls_prd_key IS NOT NULL GROUP BY 1, 2
+    FROM clean_sales WHERE sls_order_dt IS NOT NULL AND sls_prd_key IS NOT NULL GROUP BY 1, 2
   )
 ) WHERE rnk <= 10
 """
@@ -389,13 +389,13 @@ SELECT sls_cust_id, min(sls_order_dt) AS first_order, max(sls_order_dt) AS last_
        CAST(sum(sls_quantity) AS BIGINT) AS quantity, CAST(sum(sls_sales) AS BIGINT) AS revenue,
        CAST((year(max(sls_order_dt)) * 12 + month(max(sls_order_dt))) - (year(min(sls_order_dt)) * 12 + month(min(sls_order_dt))) AS INTEGER) AS lifespan_months,
        CAST(DATE '2025-01-01' - max(sls_order_dt) AS INTEGER) AS recency_days
-FROM ({CLEAN_SALES_SQL}) WHERE sls_cust_id IS NOT NULL GROUP BY sls_cust_id
+FROM clean_sales WHERE sls_cust_id IS NOT NULL GROUP BY sls_cust_id
 """
 
 PRODUCT_YOY_PERFORMANCE_SQL = f"""
 WITH r AS (
   SELECT sls_prd_key, CAST(year(sls_order_dt) AS INTEGER) AS order_year, CAST(sum(sls_sales) AS BIGINT) AS revenue
-  FROM ({CLEAN_SALES_SQL}) WHERE sls_order_dt IS NOT NULL AND sls_prd_key IS NOT NULL GROUP BY 1, 2
+  FROM clean_sales WHERE sls_order_dt IS NOT NULL AND sls_prd_key IS NOT NULL GROUP BY 1, 2
 )
 SELECT a.sls_prd_key, a.order_year, a.revenue, b.revenue AS prev_revenue, a.revenue - b.revenue AS change,
        (avg(a.revenue) OVER (PARTITION BY a.sls_prd_key))::DOUBLE AS avg_revenue,
@@ -407,7 +407,7 @@ SHIPPING_LEAD_TIMES_SQL = f"""
 SELECT date_trunc('month', sls_order_dt)::DATE AS order_month, count(*) AS lines,
        avg(sls_ship_dt - sls_order_dt)::DOUBLE AS avg_days, CAST(max(sls_ship_dt - sls_order_dt) AS INTEGER) AS max_days,
        count(*) FILTER (WHERE sls_ship_dt < sls_order_dt) AS early_shipments
-FROM ({CLEAN_SALES_SQL}) WHERE sls_order_dt IS NOT NULL AND sls_ship_dt IS NOT NULL GROUP BY 1
+FROM clean_sales WHERE sls_order_dt IS NOT NULL AND sls_ship_dt IS NOT NULL GROUP BY 1
 """
 
 CUSTOMER_AGE_PROFILE_SQL = f"""

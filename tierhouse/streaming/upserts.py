@@ -1,101 +1,80 @@
 """Streaming upserts into the cleaned customer and product tables.
 
-Customers: a stateful aggregate keeps, per customer id, the raw record that wins the
-cleaning rule (latest create date, NULL losing, ties by the raw columns ascending). The
-winner is a ``min`` over an order-preserving struct, so it merges partially like any
-aggregate and needs one state row per customer. Each micro-batch upserts the changed
-winners into the silver table, rewriting only the hash buckets of the changed ids.
-
-Products: arriving versions are appended to the stored raw versions; the validity
-intervals of every raw product key the batch touches are recomputed from all of that
-key's versions and swapped into the silver table, so a late, earlier version closes the
-interval before it and is closed by the one after it.
+Both work on the tables that the batch loads write. Arriving raw records are added to the
+stored raw versions, and the cleaned rows of every customer or product they name are
+rebuilt from all of these. Late and repeated records therefore change nothing they should
+not, and a micro-batch that is applied again after a restart gives the same table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tierhouse import model
 from tierhouse.plans import silver
-from tierhouse.session import new_work_dir
+from tierhouse.plans.merge import merge_customer_rows
+from tierhouse.session import new_work_dir, resolve_as_of
 from tierhouse.sources.store import LayerStore
-from tierhouse.streaming.runner import file_stream, once_per_batch, run_to_completion
+from tierhouse.streaming.runner import append_once, file_stream, run_to_completion
 
 CUSTOMERS = "crm_cust_info"
 PRODUCTS = "crm_prd_info"
 CUSTOMER_COLUMNS = model.columns_of(model.BRONZE_SCHEMAS[CUSTOMERS])
 PRODUCT_COLUMNS = [c for c in model.columns_of(model.SILVER_SCHEMAS[PRODUCTS]) if c != model.LOAD_STAMP]
-SOURCE_KEY = "source_prd_key"
 # Hash buckets of the cleaned tables (None: the table's own, else the shuffle partitions);
 # an upsert rewrites only the buckets it touches.
 BUCKETS: int | None = None
 
 
-def customer_winner(df: DataFrame) -> DataFrame:
-    """Per customer id, the raw record that wins the cleaning rule, as a mergeable aggregate."""
-    rank = F.struct(
-        F.col("cst_create_date").isNull().alias("no_date"),
-        (-F.unix_date(F.col("cst_create_date"))).alias("newest"),
-        *[F.col(c) for c in silver.CUSTOMER_TIES],
-        F.col("cst_create_date"),
-    )
-    best = df.filter(F.col("cst_id").isNotNull()).groupBy("cst_id").agg(F.min(rank).alias("w"))
-    return best.select("cst_id", *[F.col(f"w.{c}").alias(c) for c in CUSTOMER_COLUMNS if c != "cst_id"])
-
-
 def stream_customer_upserts(
     spark: SparkSession, folder: str, pattern: str, store: LayerStore, checkpoint: str, max_files: int | None = None,
-    buckets: int | None = BUCKETS,
+    buckets: int | None = BUCKETS, as_of: str | None = None,
 ) -> None:
-    """Keeps ``silver.crm_cust_info`` equal to the cleaned newest record of every customer seen."""
-    winners = customer_winner(file_stream(spark, folder, pattern, model.BRONZE_SCHEMAS[CUSTOMERS], max_files))
+    """Keeps ``silver.crm_cust_info`` equal to the cleaned newest record of every customer."""
+    as_of = resolve_as_of(spark, as_of)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = silver.tidy_customers(batch).select(*CUSTOMER_COLUMNS)
-        store.upsert_bucketed(
-            changed, batch.select("cst_id"), model.SILVER, CUSTOMERS, "cst_id", buckets, info={"batch_id": batch_id}
-        )
+        batch.persist()
+        merge_customer_rows(store, batch, as_of, buckets)
+        batch.unpersist()
 
-    writer = winners.writeStream.outputMode("update").foreachBatch(once_per_batch(store, model.SILVER, CUSTOMERS, upsert))
-    run_to_completion(writer, checkpoint)
+    arriving = file_stream(spark, folder, pattern, model.BRONZE_SCHEMAS[CUSTOMERS], max_files)
+    run_to_completion(arriving.writeStream.foreachBatch(upsert), checkpoint)
 
 
 def stream_customer_upserts_from(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "stream-customer-upserts")
     store = LayerStore(spark, work, register=False)
     stream_customer_upserts(spark, root, f"{CUSTOMERS}.parquet", store, f"{work}/_checkpoint")
-    return store.read_table(model.SILVER, CUSTOMERS, model.bronze_schema(CUSTOMERS))
+    return store.read_table(model.SILVER, CUSTOMERS, model.silver_schema(CUSTOMERS)).select(*CUSTOMER_COLUMNS)
 
 
 def stream_product_versions(
     spark: SparkSession, folder: str, pattern: str, store: LayerStore, checkpoint: str, max_files: int | None = None,
-    buckets: int | None = BUCKETS,
+    buckets: int | None = BUCKETS, as_of: str | None = None,
 ) -> None:
-    """Merges arriving product versions into ``silver.crm_prd_info``, reclosing intervals per key."""
-    arriving = file_stream(spark, folder, pattern, model.BRONZE_SCHEMAS[PRODUCTS], max_files)
+    """Merges arriving product versions into ``silver.crm_prd_info``, reclosing intervals per product."""
+    as_of = resolve_as_of(spark, as_of)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if store.commit_info(model.BRONZE, PRODUCTS).get("batch_id", -1) < batch_id:
-            store.append_rows(batch, model.BRONZE, PRODUCTS, {"batch_id": batch_id})
-        touched = batch.select(F.col("prd_key").alias(SOURCE_KEY)).distinct()
+        batch.persist()
+        append_once(store, batch, model.BRONZE, PRODUCTS, checkpoint, batch_id)
+        touched = batch.select(silver.product_key("prd_key").alias("prd_key")).distinct()
         raw = store.read(model.BRONZE, PRODUCTS)
-        affected = raw.join(touched, raw["prd_key"].eqNullSafe(touched[SOURCE_KEY]), "left_semi")
-        rebuilt = silver.clean_product_versions(affected, SOURCE_KEY).select(*PRODUCT_COLUMNS, SOURCE_KEY)
-        store.upsert_bucketed(rebuilt, touched, model.SILVER, PRODUCTS, SOURCE_KEY, buckets, info={"batch_id": batch_id})
+        affected = raw.join(touched, silver.product_key(raw["prd_key"]).eqNullSafe(touched["prd_key"]), "left_semi")
+        rebuilt = silver.clean_products(affected, as_of).select(*PRODUCT_COLUMNS, model.LOAD_STAMP)
+        store.upsert_bucketed(rebuilt, touched, model.SILVER, PRODUCTS, "prd_key", buckets)
+        batch.unpersist()
 
-    writer = arriving.writeStream.foreachBatch(once_per_batch(store, model.SILVER, PRODUCTS, merge))
-    run_to_completion(writer, checkpoint)
+    arriving = file_stream(spark, folder, pattern, model.BRONZE_SCHEMAS[PRODUCTS], max_files)
+    run_to_completion(arriving.writeStream.foreachBatch(merge), checkpoint)
 
 
 def stream_product_versions_from(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "stream-product-versions")
     store = LayerStore(spark, work, register=False)
     stream_product_versions(spark, root, f"{PRODUCTS}.parquet", store, f"{work}/_checkpoint")
-    schema = T.StructType([f for f in model.silver_schema(PRODUCTS).fields if f.name != model.LOAD_STAMP])
-    return store.read_table(model.SILVER, PRODUCTS, schema.add(SOURCE_KEY, "string")).select(*PRODUCT_COLUMNS)
+    return store.read_table(model.SILVER, PRODUCTS, model.silver_schema(PRODUCTS)).select(*PRODUCT_COLUMNS)
 
 
 # ---- Oracle SQL (DuckDB): the final state once every row has arrived ---------------------

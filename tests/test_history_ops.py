@@ -74,3 +74,28 @@ def test_sequence_on_sampled_ranges(spark):
     cols = ["k", "d", "v", "nxt", "pos", "last"]
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
     assert got.count() == want.count()
+
+
+def test_sequence_over_slices_of_dates(spark):
+    # Keys that skip years, a hot key, a large NULL key, NULL dates and ties on the date.
+    days = F.when(F.col("id") % 11 > 0, F.date_add(F.lit("2015-01-01").cast("date"), ((F.col("id") * 7919) % 4000).cast("int")))
+    df = spark.range(6_000).select(
+        F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 3 == 1, (F.col("id") % 997).cast("string")).alias("k"),
+        days.alias("d"),
+        F.col("id").alias("v"),
+    )
+    for first in (asc("d"), desc("d"), desc("d", nulls_first=True)):
+        order = [first, asc("v")]
+        got = history.sequence_within_key(df, ["k"], order, next_values={"nxt": "v"}, position="pos", is_last="last")
+        w = Window.partitionBy("k").orderBy(*[s.expr() for s in order])
+        want = df.select(
+            "*", F.lead("v").over(w).alias("nxt"), F.row_number().over(w).alias("pos"), F.lead(F.lit(1)).over(w).isNull().alias("last")
+        )
+        assert got.exceptAll(want).isEmpty() and got.count() == want.count()
+
+
+def test_unused_intervals_cost_nothing(spark, sf001):
+    from tierhouse.plans import checks
+
+    plan = checks.product_cost_invalid_from(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "Union" not in plan

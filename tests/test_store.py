@@ -1,4 +1,5 @@
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,3 +42,23 @@ def test_upsert_rewrites_only_touched_buckets(spark):
     assert len(got) == 1002 and got[7] == "new" and got[5000] == "new" and got[None] == "null key" and got[8] == "old"
     store.upsert_bucketed(changed.limit(0), spark.createDataFrame([(None,)], "k BIGINT"), "silver", "t", "k", 16)
     assert None not in {r["k"] for r in store.read("silver", "t").collect()}
+
+
+def test_catalog_follows_every_kind_of_load(spark):
+    # Made-up rows. The catalog must show a table's current rows after each kind of write.
+    layer = f"layer_{uuid.uuid4().hex[:8]}"
+    store = LayerStore(spark, tempfile.mkdtemp(prefix="wh-"))
+    rows = lambda *ids: spark.createDataFrame([(i, "x") for i in ids], "id INT, v STRING")
+    shown = lambda table: sorted(r.id for r in spark.table(f"{layer}.{table}").collect())
+    store.create_empty(layer, "t", rows(1).schema)
+    assert shown("t") == []
+    store.replace(rows(1, 2), layer, "t")
+    store.append_rows(rows(3), layer, "t")
+    assert shown("t") == [1, 2, 3]
+    store.replace_bucketed(rows(*range(20)), layer, "b", "id", 4)
+    store.upsert_bucketed(rows(30), rows(3, 30).select("id"), layer, "b", "id")
+    assert shown("b") == [*range(3), *range(4, 20), 30]
+    other = LayerStore(spark, tempfile.mkdtemp(prefix="wh-"))
+    assert other.create_empty(layer, "t", rows(1).schema) and shown("t") == [1, 2, 3]
+    store.replace_bucketed(rows(1).limit(0), layer, "b", "id")
+    assert shown("b") == []

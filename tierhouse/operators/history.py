@@ -3,9 +3,9 @@
 Both are ordered operations within a key. The newest-row operator is a rank-1 window,
 which Spark executes with a partial group limit on the map side, so a hot key sends at
 most one row per input partition through the shuffle. The neighbour operator
-(``next_in_order``) must see every row of a key in order; it range-partitions on the
-full sort order so that one hot key spreads over many tasks, and repairs the few rows
-at partition boundaries from a table with one row per partition.
+(``next_in_order``) must see every row of a key in order; it cuts each key into yearly
+slices so that one hot key spreads over many tasks, and hands each slice the first row
+of the next one.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tierhouse.session import shared_dir, shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -71,76 +71,35 @@ def sequence_within_key(
     within the key, like ``row_number``) and ``is_last`` (true on the last row of the
     key). NULL keys form one group.
 
-    1. Range-partition on (keys, order): each task holds one contiguous slice of the
-       global order, so a hot key spans several tasks instead of one.
-    2. Compute ``lead`` / ``row_number`` within (partition, key) slices.
-    3. Repair slice edges from a table with one row per partition: its first key and
-       first-row values, its last key and that slice's size. The last row of a slice
-       takes its successor from the next non-empty partition when that partition starts
-       with the same key, and the first slice of a partition is offset by the sizes of
-       the same key's slices in earlier partitions. That table is bounded by the number
-       of shuffle partitions, not by the data, so it is broadcast.
-
-    The partitioned rows are checkpointed once, so every reader sees the same partition
-    ids and a lost executor recomputes from the checkpoint, not from the range exchange.
+    When ``order`` begins with a date or timestamp, a key is cut into slices by its year, so a
+    hot key spans several tasks. Each slice also receives the first row of the key's next
+    slice, which follows its own last row, and, when positions are asked for, the number of
+    rows in earlier slices. These extra rows are at most one per key and year, and leave again
+    before the result. Everything is one lazy plan: what a query does not use is not computed.
     """
-    next_values = dict(next_values or {})
-    pid, rank, size, has_next = "__pid", "__slice_rank", "__slice_size", "__has_next"
-    spark = df.sparkSession
-    n = shuffle_partitions(spark)
-    full = [Sort(k) for k in keys] + list(order)
-    ranged = df.repartitionByRange(n, *[s.expr() for s in full]).withColumn(pid, F.spark_partition_id())
-    w = Window.partitionBy(pid, *keys).orderBy(*[s.expr() for s in order])
-    whole = Window.partitionBy(pid, *keys)
-    local = ranged.withColumns({out: F.lead(src).over(w) for out, src in next_values.items()})
-    local = local.withColumns(
-        {
-            has_next: F.lead(F.lit(True)).over(w).isNotNull(),
-            rank: F.row_number().over(w),
-            size: F.count(F.lit(1)).over(whole),
-        }
-    )
-    # Both the boundary table and the final join read these partition ids. Two separate
-    # range exchanges would sample independently and could choose different bounds, so
-    # the partitioned rows are materialised once in the shared checkpoint folder.
-    shared_dir(spark)
-    local = local.checkpoint()
-
-    key_struct = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)])
-    sources = list(next_values.values())
-    firsts = local.filter(F.col(rank) == 1).groupBy(pid).agg(
-        F.min(F.struct(key_struct.alias("k"), *[F.col(c).alias(f"v{i}") for i, c in enumerate(sources)])).alias("__first"),
-        F.max(F.struct(key_struct.alias("k"), F.col(size).alias("n"))).alias("__last"),
-    )
-    # At most one row per shuffle partition: a size bound independent of the data.
-    by_pid = Window.orderBy(pid)
-    bounds = firsts.select(
-        pid,
-        F.col("__first.k").alias("__first_key"),
-        F.lead("__first").over(by_pid).alias("__next_first"),
-        F.col("__last.k").alias("__last_key"),
-        F.col("__last.n").alias("__last_n"),
-    )
-    earlier = bounds.select(
-        F.col(pid).alias("__q"), F.col("__last_key").alias("__qk"), F.col("__last_n").alias("__qn")
-    )
-    offsets = (
-        bounds.join(earlier, F.col("__first_key").eqNullSafe(F.col("__qk")) & (F.col("__q") < F.col(pid)), "left")
-        .groupBy(pid, "__first_key", "__next_first")
-        .agg(F.coalesce(F.sum("__qn"), F.lit(0)).alias("__offset"))
-    )
-
-    joined = local.join(F.broadcast(offsets), pid, "left")
-    same_next = F.col("__next_first.k").eqNullSafe(key_struct)
-    out = joined.withColumns(
-        {o: F.when(F.col(has_next), F.col(o)).when(same_next, F.col(f"__next_first.v{i}")) for i, o in enumerate(next_values)}
-    )
+    columns, first = df.columns, order[0]
+    part, mark, before, to = "__slice", "__mark", "__before", "__to"
+    dated = isinstance(df.schema[first.column].dataType, (T.DateType, T.TimestampType, T.TimestampNTZType))
+    sliced = df.withColumn(part, F.year(first.column) if dated else F.lit(0))
+    none = F.lit(0).cast("long")
+    rows = sliced.withColumns({mark: F.lit(1), before: none})
+    if dated:
+        slices = Window.partitionBy(*keys).orderBy(Sort(part, first.ascending, first.nulls_first).expr())
+        following = latest_per_key(sliced, [*keys, part], order).withColumn(to, F.lag(F.struct(part)).over(slices))
+        following = following.where(F.col(to).isNotNull()).withColumn(part, F.col(to)[part]).drop(to)
+        rows = rows.unionByName(following.withColumns({mark: F.lit(2), before: none}))
+        if position:
+            earlier = F.sum("count").over(slices.rowsBetween(Window.unboundedPreceding, -1))
+            sizes = sliced.groupBy(*keys, part).count().withColumns({before: F.coalesce(earlier, none), mark: F.lit(0)})
+            rows = rows.unionByName(sizes.drop("count"), allowMissingColumns=True)
+    w = Window.partitionBy(*keys, part).orderBy(mark, *[s.expr() for s in order])
+    added = {out: F.lead(source).over(w) for out, source in (next_values or {}).items()}
     if position:
-        first_slice = F.col("__first_key").eqNullSafe(key_struct)
-        out = out.withColumn(position, (F.col(rank) + F.when(first_slice, F.col("__offset")).otherwise(0)).cast("int"))
+        so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        added[position] = F.sum(F.col(before) + (F.col(mark) == 1).cast("int")).over(so_far).cast("int")
     if is_last:
-        out = out.withColumn(is_last, ~(F.col(has_next) | F.coalesce(same_next, F.lit(False))))
-    return out.drop(pid, rank, size, has_next, "__first_key", "__next_first", "__offset")
+        added[is_last] = F.lead(F.lit(True)).over(w).isNull()
+    return rows.withColumns(added).where(F.col(mark) == 1).select(*columns, *added)
 
 
 def next_in_order(

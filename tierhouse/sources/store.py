@@ -15,8 +15,8 @@ rewrites only the buckets its changed keys fall in, and the new version lists th
 folders of every other bucket, so the cost of a small upsert does not grow with the
 table.
 
-When the session has a catalog, published tables are also registered as
-``<layer>.<table>`` pointing at their current version.
+Published tables are also registered in the session's catalog: ``<layer>.<table>`` is a view
+of all parts of the current version, and every commit renews it.
 """
 
 from __future__ import annotations
@@ -107,7 +107,8 @@ class LayerStore:
         return path
 
     def commit(
-        self, layer: str, table: str, version_path: str, info: dict | None = None, keep_parts: bool = False
+        self, layer: str, table: str, version_path: str, info: dict | None = None, keep_parts: bool = False,
+        register: bool = True,
     ) -> None:
         """Publishes a written folder as the next version: creates its commit marker.
 
@@ -122,8 +123,8 @@ class LayerStore:
             out.write(bytearray(json.dumps(body).encode("utf-8")))
         finally:
             out.close()
-        if self.register and len(parts) == 1:
-            self._register(layer, table, version_path)
+        if register:
+            self._register(layer, table, parts)
 
     def replace(self, df: DataFrame, layer: str, table: str, info: dict | None = None) -> str:
         """Full refresh: writes a new version and publishes it only if the write succeeded."""
@@ -156,10 +157,16 @@ class LayerStore:
         return self.spark.read.parquet(self.table_dir(layer, table))
 
     def create_empty(self, layer: str, table: str, schema: T.StructType) -> str | None:
-        """Publishes an empty first version when the table has none; keeps existing data."""
+        """Publishes an empty first version when the table has none; keeps existing data.
+
+        A catalog entry that exists already, also one of another warehouse, stays as it is.
+        """
         if self.exists(layer, table):
             return None
-        return self.replace(self.spark.createDataFrame([], schema), layer, table)
+        path = self.write_version(self.spark.createDataFrame([], schema), layer, table)
+        listed = self.register and self.spark.catalog.tableExists(f"{layer}.{table}")
+        self.commit(layer, table, path, register=not listed)
+        return path
 
     # ---- bucketed tables -----------------------------------------------------------
     @staticmethod
@@ -185,7 +192,7 @@ class LayerStore:
                 found[name.split("=", 1)[1]] = [f"{path}/{name}"]
         return path, found
 
-    def _commit_buckets(self, layer: str, table: str, path: str, by_bucket: dict, info: dict) -> None:
+    def _commit_buckets(self, layer: str, table: str, path: str, by_bucket: dict, info: dict, schema: T.StructType) -> None:
         parts = [p for b in sorted(by_bucket, key=int) for p in by_bucket[b]]
         name = path.rstrip("/").rsplit("/", 1)[-1]
         body = dict(info, parts=parts, buckets=by_bucket)
@@ -195,10 +202,7 @@ class LayerStore:
             out.write(bytearray(json.dumps(body).encode("utf-8")))
         finally:
             out.close()
-        if self.register and self.spark.catalog.tableExists(f"{layer}.{table}"):
-            # One catalog location cannot describe parts spread over versions; a bucketed
-            # table is read through the store. Dropping the entry removes no files.
-            self.spark.sql(f"DROP TABLE {layer}.{table}")
+        self._register(layer, table, parts, schema)
 
     def read_table(self, layer: str, table: str, schema: T.StructType | str) -> DataFrame:
         """Reads a table that may have no rows yet in any bucket (then an empty frame)."""
@@ -215,7 +219,7 @@ class LayerStore:
         """
         buckets = self.bucket_count(layer, table, buckets)
         path, found = self._write_buckets(df, layer, table, key, buckets)
-        self._commit_buckets(layer, table, path, found, dict(info or {}, bucket_key=key, bucket_count=buckets))
+        self._commit_buckets(layer, table, path, found, dict(info or {}, bucket_key=key, bucket_count=buckets), df.schema)
 
     def upsert_bucketed(
         self, changed: DataFrame, changed_keys: DataFrame, layer: str, table: str, key: str,
@@ -248,22 +252,23 @@ class LayerStore:
         path, written = self._write_buckets(rows, layer, table, key, buckets)
         merged = {b: ps for b, ps in old.items() if int(b) not in touched}
         merged.update(written)
-        self._commit_buckets(layer, table, path, merged, dict(info or {}, bucket_key=key, bucket_count=buckets))
+        self._commit_buckets(layer, table, path, merged, dict(info or {}, bucket_key=key, bucket_count=buckets), rows.schema)
 
     # ---- catalog -----------------------------------------------------------------
     def ensure_namespace(self, layer: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
 
-    def _register(self, layer: str, table: str, version_path: str) -> None:
+    def _register(self, layer: str, table: str, parts: list[str], schema: T.StructType | None = None) -> None:
+        """Points the catalog's view of a table at ``parts``; without parts it has the columns of ``schema``."""
+        if not self.register:
+            return
         self.ensure_namespace(layer)
-        name = f"{layer}.{table}"
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{version_path}'")
-            self.spark.catalog.refreshTable(name)
-        else:
-            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{version_path}'")
-
-
-def full_refresh(store: LayerStore, df: DataFrame, layer: str, table: str, info: dict | None = None) -> str:
-    """Replaces a layer table's contents with ``df``; the old version stays current on failure."""
-    return store.replace(df, layer, table, info)
+        own = f"{self.table_dir(layer, table)}/"
+        inside = [p[len(own) :] for p in parts if p.startswith(own)]
+        paths = [p for p in parts if not p.startswith(own)]
+        if inside:
+            paths.append(own + (inside[0] if len(inside) == 1 else "{" + ",".join(inside) + "}"))
+        rows = " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p in paths)
+        if not rows:
+            rows = f"SELECT {', '.join(f'CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`' for f in schema)} WHERE false"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table} AS {rows}")

@@ -74,8 +74,8 @@ def version_on_date(sales: DataFrame, products: DataFrame) -> DataFrame:
     """The product version valid on each distinct (product key, order date) of the sales.
 
     Valid means start <= order date and (open or order date <= end); among several the
-    latest start wins, then the smallest version id (NULL last). Columns: ``__k``,
-    ``__d``, ``prd_id``.
+    latest start wins, then the smallest version id (NULL last), then the lowest cost.
+    Columns: ``__k``, ``__d``, ``prd_id``, ``prd_cost``.
     """
     pairs = (
         sales.select(F.col("sls_prd_key").alias("__k"), F.col("sls_order_dt").alias("__d"))
@@ -83,13 +83,13 @@ def version_on_date(sales: DataFrame, products: DataFrame) -> DataFrame:
         .distinct()
     )
     versions = products.select(
-        F.col("prd_key").alias("__vk"), "prd_id", F.col("prd_start_dt").alias("__s"), F.col("prd_end_dt").alias("__e")
+        F.col("prd_key").alias("__vk"), "prd_id", "prd_cost", F.col("prd_start_dt").alias("__s"), F.col("prd_end_dt").alias("__e")
     ).filter(F.col("__vk").isNotNull() & F.col("__s").isNotNull())
     cand = pairs.join(versions, pairs["__k"] == versions["__vk"]).filter(
         (F.col("__s") <= F.col("__d")) & (F.col("__e").isNull() | (F.col("__d") <= F.col("__e")))
     )
-    best = history.latest_per_key(cand, ["__k", "__d"], [desc("__s"), asc("prd_id", nulls_first=False)])
-    return best.select("__k", "__d", "prd_id")
+    best = history.latest_per_key(cand, ["__k", "__d"], [desc("__s"), asc("prd_id", nulls_first=False), asc("prd_cost")])
+    return best.select("__k", "__d", "prd_id", "prd_cost")
 
 
 def known_customer_ids(customers: DataFrame) -> DataFrame:

@@ -28,6 +28,8 @@ from tierhouse.sources.tables import read_table
 
 SEGMENTS = 4
 SEED = 20250101
+#: Least robust standard deviation of a product's amounts, as a share of their median.
+LEAST_SPREAD = 0.05
 ROBUST_Z_LIMIT = 3.5
 MAD_TO_SIGMA = 1.4826
 QUANTILE_ACCURACY = 10_000
@@ -105,30 +107,31 @@ def customer_segments_learned_from(spark: SparkSession, root: str, as_of: str |
 
 # ---- anomalies -----------------------------------------------------------------------
 
-def amount_baselines(sales: DataFrame, key: str = "sls_prd_key", value: str = "sls_sales") -> DataFrame:
-    """Per key: approximate median of the amount and of its absolute deviation (MAD)."""
+def amount_baselines(sales: DataFrame) -> DataFrame:
+    """Per product: approximate median of the amount per piece and of its absolute deviation (MAD)."""
+    key, value = "sls_prd_key", "unit_amount"
     valued = sales.filter(F.col(key).isNotNull() & F.col(value).isNotNull()).select(key, value)
-    med = valued.groupBy(key).agg(F.percentile_approx(value, 0.5, QUANTILE_ACCURACY).alias("median_sales"))
-    dev = valued.join(med, key).select(key, F.abs(F.col(value) - F.col("median_sales")).alias("__dev"))
-    mad = dev.groupBy(key).agg(F.percentile_approx("__dev", 0.5, QUANTILE_ACCURACY).alias("mad_sales"))
-    return med.join(mad, key)
+    median = valued.groupBy(key).agg(F.percentile_approx(value, 0.5, QUANTILE_ACCURACY).alias("median_unit"))
+    # One row per product; the lines of a hot product are looked up without gathering them in one task.
+    lines = left_lookup(valued, median.withColumnRenamed(key, "__k"), [key], ["__k"])
+    apart = lines.select(key, F.abs(F.col(value) - F.col("median_unit")).alias("apart"))
+    return median.join(apart.groupBy(key).agg(F.percentile_approx("apart", 0.5, QUANTILE_ACCURACY).alias("mad_unit")), key)
 
 
 def sales_amount_anomalies(sales: DataFrame) -> DataFrame:
-    """Every cleaned line with its product's median and MAD, a robust z-score and a flag.
+    """Every cleaned line with its amount per piece, how unusual that is for the product, and a flag.
 
-    Lines without a product key or amount get no score. When a product's MAD is zero,
-    any amount different from its median is flagged with an unbounded score (NULL).
+    Amounts are compared per piece, so a large order is not unusual for its size. ``score`` is
+    the distance from the product's median in robust standard deviations, which are taken to be
+    at least ``LEAST_SPREAD`` of the median, so that small price changes of a steady product are
+    not flagged. Lines without a product key, an amount or a positive quantity get no score.
     """
-    base = amount_baselines(sales).withColumnRenamed("sls_prd_key", "__k")
-    lines = left_lookup(sales, base, ["sls_prd_key"], ["__k"])
-    scale = F.col("mad_sales") * F.lit(MAD_TO_SIGMA)
-    diff = F.col("sls_sales") - F.col("median_sales")
-    score = F.when(scale > 0, diff / scale)
-    flag = F.when(scale > 0, F.abs(diff / scale) > ROBUST_Z_LIMIT).otherwise(diff != 0)
-    return lines.withColumns(
-        {"score": score.cast("double"), "is_anomaly": F.coalesce(flag, F.lit(False))}
-    )
+    priced = sales.withColumn("unit_amount", F.when(F.col("sls_quantity") > 0, F.col("sls_sales") / F.col("sls_quantity")))
+    base = amount_baselines(priced).withColumnRenamed("sls_prd_key", "__k")
+    lines = left_lookup(priced, base, ["sls_prd_key"], ["__k"])
+    spread = F.greatest(F.col("mad_unit") * MAD_TO_SIGMA, F.abs("median_unit") * LEAST_SPREAD)
+    score = F.try_divide(F.col("unit_amount") - F.col("median_unit"), spread)
+    return lines.withColumns({"score": score, "is_anomaly": F.coalesce(F.abs(score) > ROBUST_Z_LIMIT, F.lit(False))})
 
 
 def sales_amount_anomalies_from(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:

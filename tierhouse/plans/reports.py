@@ -133,6 +133,56 @@ def category_revenue_share(sales: DataFrame, products: DataFrame, categories: Da
     return per_cat.select("cat", "revenue", F.try_divide(F.col("revenue").cast("double"), total).alias("share"))
 
 
+def customer_cohort_retention(sales: DataFrame) -> DataFrame:
+    """Per month of first order and month since: how many of those customers ordered, and their share."""
+    dated = sales.where("sls_cust_id is not null and sls_order_dt is not null")
+    months = dated.select("sls_cust_id", F.trunc("sls_order_dt", "month").alias("month")).distinct()
+    first = months.groupBy("sls_cust_id").agg(F.min("month").alias("cohort_month"))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    active = months.join(first, "sls_cust_id").groupBy("cohort_month", since).agg(F.count("*").alias("customers"))
+    sizes = first.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    return active.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "customers", "cohort_size", (F.col("customers") / F.col("cohort_size")).alias("retention")
+    )
+
+
+def product_margin_by_year(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue less the cost of the product version valid on each order date, per product and order year.
+
+    Lines without such a version, an amount or a quantity are left out of the sums and counted
+    in ``uncosted_lines``.
+    """
+    dated = sales.where("sls_prd_key is not null and sls_order_dt is not null")
+    # Lines are summed per product and day first, so that a hot product joins as few rows.
+    known = F.col("sls_sales").isNotNull() & F.col("sls_quantity").isNotNull()
+    daily = dated.groupBy("sls_prd_key", "sls_order_dt").agg(
+        F.sum(F.when(known, F.col("sls_sales").cast("long"))).alias("amount"),
+        F.sum(F.when(known, F.col("sls_quantity").cast("long"))).alias("pieces"),
+        F.count_if(known).alias("known"),
+        F.count("*").alias("lines"),
+    )
+    versions = version_on_date(dated, products)
+    priced = daily.join(versions, (F.col("sls_prd_key") == F.col("__k")) & (F.col("sls_order_dt") == F.col("__d")), "left")
+    found = F.col("__k").isNotNull()
+    sums = priced.groupBy("sls_prd_key", F.year("sls_order_dt").alias("order_year")).agg(
+        F.sum(F.when(found, F.col("amount"))).alias("revenue"),
+        F.sum(F.when(found, F.col("pieces") * F.col("prd_cost"))).alias("cost"),
+        F.sum(F.col("lines") - F.when(found, F.col("known")).otherwise(0)).alias("uncosted_lines"),
+    )
+    margin = F.col("revenue") - F.col("cost")
+    share = F.try_divide(margin.cast("double"), F.col("revenue"))
+    return sums.select("sls_prd_key", "order_year", "revenue", "cost", margin.alias("margin"), share.alias("margin_share"), "uncosted_lines")
+
+
+def customer_cohort_retention_from(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    return customer_cohort_retention(silver_table(spark, root, "crm_sales_details", resolve_as_of(spark, as_of)))
+
+
+def product_margin_by_year_from(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    as_of = resolve_as_of(spark, as_of)
+    return product_margin_by_year(*(silver_table(spark, root, t, as_of) for t in ("crm_sales_details", "crm_prd_info")))
+
+
 def sales_by_country(sales: DataFrame, customers_dim: DataFrame) -> DataFrame:
     """Revenue, customers and lines per customer country and order year."""
     dated = sales.filter(F.col("sls_order_dt").isNotNull())

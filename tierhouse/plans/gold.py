@@ -187,7 +187,7 @@ WHERE p.prd_end_dt IS NULL AND p.prd_key IS NOT NULL
 """
 
 FACT_SALES_SQL = f"""
-WITH s AS clean_sales,
+WITH s AS (SELECT * FROM clean_sales),
 p AS ({CLEAN_PRODUCTS_SQL}),
 c AS (SELECT DISTINCT cst_id FROM ({CLEAN_CUSTOMERS_SQL})),
 pairs AS (SELECT DISTINCT sls_prd_key AS k, sls_order_dt AS d FROM s WHERE sls_prd_key IS NOT NULL AND sls_order_dt IS NOT NULL),

@@ -83,13 +83,6 @@ def refreshed_customers(stored_raw: DataFrame, delivered_raw: DataFrame, as_of:
     return touched, silver.clean_customers(candidates, as_of)
 
 
-def upsert_customers(current: DataFrame, stored_raw: DataFrame, delivered_raw: DataFrame, as_of: str) -> DataFrame:
-    """The cleaned customer table after merging delivered raw versions (as one DataFrame)."""
-    touched, refreshed = refreshed_customers(stored_raw, delivered_raw, as_of)
-    kept = current.join(touched, "cst_id", "left_anti")
-    return kept.unionByName(refreshed)
-
-
 # Bucket count of the cleaned customer table; None keeps the table's own or the session default.
 CUSTOMER_BUCKETS: int | None = None
 

@@ -20,9 +20,11 @@ from tierhouse.plans.silver import (
     CLEAN_DEMOGRAPHICS_SQL,
     CLEAN_LOCATIONS_SQL,
     CLEAN_PRODUCTS_SQL,
+    clean_table,
     silver_table,
 )
 from tierhouse.session import resolve_as_of
+from tierhouse.sources import delimited
 from tierhouse.sources.tables import read_table
 
 SALES_RAW_COLUMNS = model.columns_of(model.BRONZE_SCHEMAS["crm_sales_details"])
@@ -204,6 +206,43 @@ def silver_row_reconciliation(bronze: dict[str, DataFrame], silver: dict[str, Da
     )
 
 
+def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row: how many rows ``new`` adds to and removes from ``old``, copies counted.
+
+    Rows are equal when all columns are, NULL equal to NULL. Both sides are counted in one
+    aggregate over the whole row, so copies are reduced before the shuffle.
+    """
+    marked = old.select("*", F.lit(1).alias("__old"), F.lit(0).alias("__new")).unionByName(
+        new.select("*", F.lit(0).alias("__old"), F.lit(1).alias("__new"))
+    )
+    copies = marked.groupBy(*old.columns).agg(F.sum("__old").alias("__old"), F.sum("__new").alias("__new"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    counts = copies.agg(
+        total("__old").alias("old_rows"), total("__new").alias("new_rows"), total(F.least("__old", "__new")).alias("unchanged")
+    )
+    return counts.select("*", (F.col("new_rows") - F.col("unchanged")).alias("added"), (F.col("old_rows") - F.col("unchanged")).alias("removed"))
+
+
+def delivery_changes(loaded: dict[str, DataFrame], lines: DataFrame, as_of: str) -> DataFrame:
+    """What a delivery of feed lines would change in each cleaned table if it replaced the ``loaded`` raw tables.
+
+    A short or broken delivery shows up as many removed rows before anything is overwritten. A
+    feed that the delivery lacks would leave its table empty.
+    """
+    headers = delimited.header_ids(lines)
+    files = {feed.table: feed.file_path for feed in model.FEEDS}
+    out = None
+    for table in model.RAW_TABLES:
+        if files[table] in headers:
+            delivered = delimited.good_rows(delimited.parse_feed(lines, table, headers), table)
+        else:
+            delivered = loaded[table].limit(0)
+        old, new = (clean_table(raw, table, as_of).drop(model.LOAD_STAMP) for raw in (loaded[table], delivered))
+        part = row_changes(old, new).select(F.lit(table).alias("table_name"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 # ---- query entry points ----------------------------------------------------------------
 
 def _silver(spark, root, table, as_of=None):
@@ -248,6 +287,11 @@ def bronze_column_profile_from(spark: SparkSession, root: str) -> DataFrame:
     return column_profile({t: read_table(spark, root, t) for t in model.RAW_TABLES})
 
 
+def delivery_changes_from(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    loaded = {t: read_table(spark, root, t) for t in model.RAW_TABLES}
+    return delivery_changes(loaded, read_table(spark, root, "extract_lines"), resolve_as_of(spark, as_of))
+
+
 def silver_row_reconciliation_from(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     as_of = resolve_as_of(spark, as_of)
     bronze = {t: read_table(spark, root, t) for t in model.RAW_TABLES}

@@ -133,6 +133,14 @@ def category_revenue_share(sales: DataFrame, products: DataFrame, categories: Da
     return per_cat.select("cat", "revenue", F.try_divide(F.col("revenue").cast("double"), total).alias("share"))
 
 
+def category_month_revenue(sales: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Revenue per category and calendar month of the order date."""
+    dated = sales.filter(F.col("sls_order_dt").isNotNull())
+    reduced = _sales_by_key_and_date(dated, F.trunc("sls_order_dt", "month"), "order_month")
+    per_month = _with_category(reduced, products, categories).groupBy("cat", "order_month")
+    return per_month.agg(F.coalesce(_sum_long("revenue"), F.lit(0)).alias("revenue"))
+
+
 def customer_cohort_retention(sales: DataFrame) -> DataFrame:
     """Per month of first order and month since: how many of those customers ordered, and their share."""
     dated = sales.where("sls_cust_id is not null and sls_order_dt is not null")

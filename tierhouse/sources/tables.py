@@ -22,7 +22,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         wanted = [c.strip().split(" ")[0] for c in BRONZE_SCHEMAS[name].split(",")]
         df = df.select(*wanted)
     return df
-
-
-def read_raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, root, name) for name in BRONZE_SCHEMAS}

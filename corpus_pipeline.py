@@ -1,8 +1,9 @@
 """Turns raw documents into a mixed, tokenized training corpus.
 
 ``run(spark, folder)`` applies the stages to ``<folder>/documents.parquet``. Each stage is stored before
-the next one reads it, so a failed run restarts from the last finished stage. All stages but
-the last return rows with the columns of ``documents``.
+the next one reads it, so an executor lost in one stage never repeats the work of those before.
+A new run starts from the documents again. All stages but the last return rows with the columns
+of ``documents``.
 """
 
 from __future__ import annotations

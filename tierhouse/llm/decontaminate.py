@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.llm.tables import broadcast_if_small, lower_ascii, read_table, stored
+from tierhouse.llm.tables import lower_ascii, read_table, stored
 
 #: Consecutive words of a benchmark item that count as a leak.
 WINDOW = 10
 #: Share of a window's words that must stand close together for a proximity match.
 NEAR = 0.8
-#: Benchmark windows that are sent to every executor; beyond this they are joined by shuffle.
-SMALL = 500_000
+#: Benchmark windows, or their words, that are sent to every executor at once.
+BLOCK = 500_000
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -39,17 +41,18 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
 
     Each window is looked up by its rarest word in the corpus. The postings of these words,
     shifted by the word's place in the window, say where the window would have to begin;
-    the rest of the phrase is compared there. Documents without words match nothing.
+    the rest of the phrase is compared there. Documents without words match nothing. A benchmark of
+    more than ``BLOCK`` windows is looked up in several passes. ``docs`` should be read from
+    files, so that each pass numbers its rows alike.
     """
     phrases = stored(benchmark_windows(items, window), "windows")
     terms = phrases.select(F.explode("phrase").alias("word")).distinct()
-    counts = (
-        docs.select(F.explode(split_words(F.col("text"))).alias("word"))
-        .join(broadcast_if_small(terms, SMALL), "word")
-        .groupBy("word")
-        .count()
-    )
-    frequency = broadcast_if_small(stored(counts, "term-counts"), SMALL)
+    corpus_words = docs.select(F.explode(split_words(F.col("text"))).alias("word"))
+    if terms.count() <= BLOCK:
+        counts = corpus_words.join(F.broadcast(terms), "word").groupBy("word").count()
+    else:  # counted before the join, so that frequent words are not shuffled one by one
+        counts = corpus_words.groupBy("word").count().join(terms, "word")
+    frequency = stored(counts, "term-counts")
     places = phrases.select("item_id", "phrase", F.posexplode("phrase").alias("place", "word"))
     rarest = (
         places.join(frequency, "word")  # a word that no document has cannot match
@@ -62,7 +65,8 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     last = docs.sparkSession.range(1).selectExpr(
         "cast(null as bigint) item_id", "cast(array() as array<string>) phrase", "'' word", "0 place"
     )
-    lookup = broadcast_if_small(stored(rarest.unionByName(last), "lookup"), SMALL)
+    lookup = stored(rarest.unionByName(last), "lookup")
+    blocks = lookup.count() // BLOCK + 1
 
     postings = docs.select(
         F.monotonically_increasing_id().alias("row"),
@@ -72,16 +76,20 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     start = F.col("at") - F.col("place")
     there = F.when(start >= 0, F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("phrase")))
     shared = F.size(F.array_intersect("there", "phrase")) >= F.ceil(F.size(F.array_distinct("phrase")) * NEAR)
-    found = (
-        postings.join(lookup, "word")
+    passes = [
+        postings.join(F.broadcast(lookup.where(F.pmod(F.xxhash64("item_id", "phrase"), F.lit(blocks)) == block)), "word")
         .select("row", "doc_id", "at", "word", "item_id", "phrase", start.alias("start"), there.alias("there"))
         .withColumn("exact", (F.col("word") != "") & F.coalesce(F.col("there") == F.col("phrase"), F.lit(False)))
         .withColumn("near", ~F.col("exact") & (F.col("word") != "") & F.coalesce(shared, F.lit(False)))
         .where("exact or near or word = ''")
-    )
+        .select("row", "doc_id", "at", "word", "item_id", "start", F.size("phrase").alias("length"), "exact", "near")
+        for block in range(blocks)
+    ]
+    # Several passes are stored one by one, so that only one block is held in memory.
+    found = passes[0] if blocks == 1 else reduce(DataFrame.union, (stored(p, "matches") for p in passes))
     per_doc = found.groupBy("row", "doc_id").agg(
         F.max(F.when(F.col("word") == "", F.col("at"))).cast("long").alias("n_words"),
-        F.collect_set(F.when(F.col("exact"), F.struct("start", F.size("phrase").alias("length")))).alias("passages"),
+        F.collect_set(F.when(F.col("exact"), F.struct("start", "length"))).alias("passages"),
         F.collect_set(F.when(F.col("exact"), F.col("item_id"))).alias("items"),
         F.collect_set(F.when(F.col("near"), F.col("item_id"))).alias("near"),
     )

@@ -18,6 +18,8 @@ DATA_BLOCK = 16_384
 LEAF = 128
 CHILDREN = 8
 NOTHING = np.iinfo(np.int64).min
+#: Whole numbers up to here are exact as floating-point numbers.
+EXACT = 2.0**53
 
 
 @dataclass
@@ -61,15 +63,19 @@ class Search:
 
     def add(self, ids: np.ndarray, points: np.ndarray) -> None:
         """Take in a block of data vectors."""
-        # Bounds are sums of rounded numbers; the margin keeps exact ties with a bound.
         tree = cover_tree(points)
+        if np.abs(self.points).max() * np.abs(points).max() * points.shape[1] < EXACT:
+            queries, data_points = self.points, points
+        else:  # slower, but exact
+            queries, data_points = self.points.astype(np.int64), points.astype(np.int64)
         stack = [(self._bound(self.tree, tree), self.tree, tree)]
         while stack:
             bound, query, data = stack.pop()
-            if bound * (1 + 1e-9) + 1 < self.scores[query.rows, -1].min():
+            if bound < self.scores[query.rows, -1].min():
                 continue  # no pair can reach the worst kth score of this group of queries
             if not query.children and not data.children:
-                self._compare(query.rows, ids[data.rows], points[data.rows])
+                scores = (queries[query.rows] @ data_points[data.rows].T).astype(np.int64)
+                self._keep_best(query.rows, ids[data.rows], scores)
                 continue
             split_data = data.children and (not query.children or data.radius >= query.radius)
             pairs = [(query, d) for d in data.children] if split_data else [(q, data) for q in query.children]
@@ -77,12 +83,16 @@ class Search:
 
     @staticmethod
     def _bound(query: Node, data: Node) -> float:
-        """The highest inner product that any point of one ball can have with any of the other."""
-        far = np.linalg.norm(query.centre) + query.radius
-        return float(query.centre @ data.centre) + query.radius * float(np.linalg.norm(data.centre)) + data.radius * far
+        """The highest inner product that any point of one ball can have with any of the other.
 
-    def _compare(self, queries: np.ndarray, ids: np.ndarray, points: np.ndarray) -> None:
-        scores = (self.points[queries] @ points.T).astype(np.int64)
+        It is a sum of rounded numbers, so a margin is added that keeps exact ties with it.
+        """
+        far = float(np.linalg.norm(query.centre)) + query.radius
+        away = float(np.linalg.norm(data.centre))
+        margin = 1 + 1e-12 * far * (away + data.radius)
+        return float(query.centre @ data.centre) + query.radius * away + data.radius * far + margin
+
+    def _keep_best(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         keep = (scores >= self.scores[queries, -1:]) & (self.ids[queries][:, None] != ids)
         row, column = np.nonzero(keep)
         if not len(row):
@@ -137,24 +147,27 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
     Both have ``vec_id`` and ``vector``, an array of integers. Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``; ties go to the smaller id. A vector is never its own neighbour.
     A repeated query id counts once, with its smallest vector; a repeated row of ``vectors`` is a
-    candidate each time. Shorter vectors count as if filled up with zeros. Queries are
-    broadcast in blocks of bounded size; every task searches its share of the vectors for
-    all of a block, and only the best ``k`` of each share are compared across tasks.
+    candidate each time. Shorter vectors count as if filled up with zeros. Scores must fit a bigint.
+    Queries are broadcast in blocks of bounded size, one after another; every task searches its share
+    of the vectors for all of a block, and only the best ``k`` of each share are compared across tasks.
     """
     spark = vectors.sparkSession
     queries = stored(queries.groupBy("vec_id").agg(F.min("vector").alias("vector")), "queries")
     total, width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
     width = max(width or 0, vectors.agg(F.max(F.size("vector"))).first()[0] or 0)
     blocks = total // QUERY_BLOCK + 1
-    found = spark.createDataFrame([], "query_id long, vec_id long, score long")
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    answers = spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     for block in range(blocks):
         rows = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toPandas()
-        if len(rows):
-            shared = spark.sparkContext.broadcast((rows["vec_id"].to_numpy(np.int64), _matrix(rows["vector"], width)))
-            found = found.union(vectors.mapInPandas(_search_partition(shared, k, width), found.schema))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+        if rows.empty:
+            continue
+        shared = spark.sparkContext.broadcast((rows["vec_id"].to_numpy(np.int64), _matrix(rows["vector"], width)))
+        found = vectors.mapInPandas(_search_partition(shared, k, width), "query_id long, vec_id long, score long")
+        ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+        answers = answers.union(stored(ranked.select(answers.columns), "nearest"))
+        shared.destroy()  # its answers are stored, so the next block finds the memory free
+    return answers
 
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -162,7 +162,7 @@ def fact_sales_from(spark: SparkSession, root: str, as_of: str | None = None) ->
     )
 
 
-# ---- Oracle SQL (DuckDB), run instant 2025-01-01 ----------------------------------------
+# ---- Equivalent SQL (DuckDB), run instant 2025-01-01 ----------------------------------------
 
 DIM_CUSTOMERS_SQL = f"""
 WITH c AS ({CLEAN_CUSTOMERS_SQL}),

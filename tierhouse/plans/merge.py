@@ -136,7 +136,7 @@ def merge_customer_extract_from(spark: SparkSession, root: str, as_of: str | Non
     return store.read_table(model.SILVER, "crm_cust_info", model.SILVER_SCHEMAS["crm_cust_info"])
 
 
-# ---- Oracle SQL (DuckDB) -----------------------------------------------------------------
+# ---- Equivalent SQL (DuckDB) -----------------------------------------------------------------
 
 _VALID = {
     "BIGINT": "regexp_full_match({f}, '[+-]?[0-9]+') AND TRY_CAST({f} AS BIGINT) IS NOT NULL",

@@ -299,7 +299,7 @@ def silver_row_reconciliation_from(spark: SparkSession, root: str, as_of: str |
     return silver_row_reconciliation(bronze, silver)
 
 
-# ---- Oracle SQL (DuckDB), run instant 2025-01-01 ----------------------------------------
+# ---- Equivalent SQL (DuckDB), run instant 2025-01-01 ----------------------------------------
 
 ORPHAN_SALES_CUSTOMERS_SQL = f"""
 SELECT sls_cust_id, count(*) AS lines FROM clean_sales s

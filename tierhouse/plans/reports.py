@@ -378,7 +378,7 @@ def product_cost_changes_from(spark: SparkSession, root: str, as_of: str | None
     return product_cost_changes(_s(spark, root, "crm_prd_info", resolve_as_of(spark, as_of)))
 
 
-# ---- Oracle SQL (DuckDB), run instant 2025-01-01 ----------------------------------------
+# ---- Equivalent SQL (DuckDB), run instant 2025-01-01 ----------------------------------------
 
 MONTHLY_SALES_SUMMARY_SQL = f"""
 SELECT date_trunc('month', sls_order_dt)::DATE AS order_month,

@@ -69,7 +69,7 @@ CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN '
 CASE upper(trim(cst_gndr, ' ')) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' ELSE 'n/a' END AS cst_gndr
 """
 
-# Oracle SQL (DuckDB) for the version history and the snapshot on 2022-06-30.
+# Equivalent SQL (DuckDB) for the version history and the snapshot on 2022-06-30.
 CUSTOMER_HISTORY_SQL = f"""
 WITH v AS (SELECT DISTINCT * FROM crm_cust_info WHERE cst_id IS NOT NULL),
 o AS (

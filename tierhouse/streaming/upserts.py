@@ -77,7 +77,7 @@ def stream_product_versions_from(spark: SparkSession, root: str) -> DataFrame:
     return store.read_table(model.SILVER, PRODUCTS, model.silver_schema(PRODUCTS)).select(*PRODUCT_COLUMNS)
 
 
-# ---- Oracle SQL (DuckDB): the final state once every row has arrived ---------------------
+# ---- Equivalent SQL (DuckDB): the final state once every row has arrived ---------------------
 
 STREAM_CUSTOMER_UPSERTS_SQL = (
     "SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, cst_create_date "

@@ -37,6 +37,10 @@ SECRET = [name for name in ENCODINGS if name != "decimal"]
 #: Share of non-random stretches among those reported that is accepted.
 FALSE_DISCOVERIES = 0.05
 BINS = 20
+#: Standard deviations by which the bins may differ from an even filling before strings count as not random.
+DOUBT = 2
+#: Fewest random strings of a class from which its share of words can be told.
+ENOUGH = 100
 #: Kinds of spans in the order in which they are listed at the same start.
 KINDS = ("assign", "access", "hex", "random")
 LONGEST_CLASS = 16
@@ -113,26 +117,35 @@ def randomness(value: Column, alphabet: Column) -> Column:
     return 1 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z))
 
 
+def lowest_reported(counts: list[int]) -> int:
+    """The lowest bin to report, from the number of distinct stretches in each bin of ``randomness``.
+
+    Random strings fill all bins alike, so twice the upper half says how many there are. What
+    a bin range holds beyond its share of these is not random. Few strings fill the bins unevenly
+    by chance, so an excess counts only beyond ``DOUBT`` standard deviations: a string that is
+    alone is reported from bin 1 on. Bin 0, where words are, needs ``ENOUGH`` random strings.
+    """
+    random = 2 * sum(counts[BINS // 2 :])
+    for low in range(0 if random >= ENOUGH else 1, BINS // 2):
+        reported, share = sum(counts[low:]), 1 - low / BINS
+        chance = DOUBT * math.sqrt(reported * (2 * share - 1)) if low else 0
+        if reported - random * share <= FALSE_DISCOVERIES * reported + chance:
+            return low
+    return BINS // 2
+
+
 def _cutoffs(stretches: DataFrame) -> dict[tuple[str, int], int]:
     """The lowest reported bin of ``randomness`` by encoding and length class.
 
-    Random strings fill all bins alike, so twice the upper half says how many there are. What
-    a bin range holds beyond its share of these is not random. Shorter strings are
-    harder to tell apart, so each length class has its own cutoff. The counts cover the
+    Shorter strings are harder to tell apart, so each length class has its own cutoff. Copies
+    of a string say nothing new about its class and count once. The counts cover the
     whole corpus and have a fixed number of rows.
     """
     held: dict[tuple[str, int], list[int]] = {}
-    for encoding, length, bin_, n in stretches.groupBy("encoding", "length_class", "bin").count().collect():
+    distinct = stretches.groupBy("encoding", "length_class", "bin").agg(F.count_distinct("value_hash"))
+    for encoding, length, bin_, n in distinct.collect():
         held.setdefault((encoding, length), [0] * BINS)[bin_] = n
-    cutoffs = {}
-    for key, counts in held.items():
-        random = 2 * sum(counts[BINS // 2 :])
-        for low in range(BINS // 2 + 1):
-            reported = sum(counts[low:])
-            if reported and reported - random * (1 - low / BINS) <= FALSE_DISCOVERIES * reported:
-                cutoffs[key] = low
-                break
-    return cutoffs
+    return {key: lowest_reported(counts) for key, counts in held.items()}
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -158,6 +171,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         return F.struct(
             *(s[c].alias(c) for c in ("start", "end", "kind")),
             encoding.alias("encoding"),
+            F.xxhash64(value).alias("value_hash"),
             F.least(F.floor(F.length(value) / 4), F.lit(LONGEST_CLASS)).cast("int").alias("length_class"),
             F.least(F.floor(randomness(value, alphabets[encoding]) * BINS), F.lit(BINS - 1)).cast("int").alias("bin"),
         )

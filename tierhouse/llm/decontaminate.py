@@ -15,6 +15,8 @@ WINDOW = 10
 NEAR = 0.8
 #: Benchmark windows, or their words, that are sent to every executor at once.
 BLOCK = 500_000
+#: Consecutive words by which proximity matches are looked up. Single words are too frequent for that.
+RUN = 3
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -37,10 +39,12 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
 
     ``passages`` holds the (start, length) of every occurrence of a window, ``items`` the ids of the
     items they come from, and ``near_items`` those of items of which a window does not match word for word,
-    but most of its words stand together around its rarest one.
+    but most of its words stand together. A window is never missed for replaced words as long as
+    the share ``NEAR`` of its distinct words is left, whichever were replaced.
 
-    Each window is looked up by its rarest word in the corpus. The postings of these words,
-    shifted by the word's place in the window, say where the window would have to begin;
+    Each window is looked up by its rarest word in the corpus, and for proximity also by runs of
+    words, one more than words may be replaced, so that one run is always whole. The postings of these,
+    shifted by their place in the window, say where the window would have to begin;
     the rest of the phrase is compared there. Documents without words match nothing. A benchmark of
     more than ``BLOCK`` windows is looked up in several passes. ``docs`` should be read from
     files, so that each pass numbers its rows alike.
@@ -54,18 +58,33 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
         counts = corpus_words.groupBy("word").count().join(terms, "word")
     frequency = stored(counts, "term-counts")
     places = phrases.select("item_id", "phrase", F.posexplode("phrase").alias("place", "word"))
-    rarest = (
+    distinct = F.size(F.array_distinct("phrase"))
+    needed = F.ceil(distinct * NEAR).cast("int")
+    pieces = distinct - needed + 1
+    runs = F.floor(F.size("phrase") / pieces) >= RUN
+    held = (
         places.join(frequency, "word")  # a word that no document has cannot match
         .groupBy("item_id", "phrase")
-        .agg(F.min(F.struct("count", "word", "place")).alias("rarest"), F.count("*").alias("known"))
-        .where(F.col("known") == F.size("phrase"))
-        .select("item_id", "phrase", "rarest.word", "rarest.place")
+        .agg(F.array_sort(F.collect_list(F.struct("count", "word", "place"))).alias("rarest"))
+        .where(F.size(F.array_distinct(F.transform("rarest", lambda r: r["word"]))) >= needed)
     )
+    # Windows too short for runs are looked up by as many of their rarest words instead.
+    by_word = F.transform(
+        F.slice("rarest", 1, F.when(runs, 1).otherwise(pieces)),
+        lambda r: F.struct(F.xxhash64(r["word"]).alias("key"), r["place"].alias("place")),
+    )
+    starts = F.transform(F.sequence(F.lit(0), pieces - 1), lambda i: F.floor(i * F.size("phrase") / pieces).cast("int"))
+    by_run = F.transform(
+        starts,
+        lambda at: F.struct(F.xxhash64(*(F.get("phrase", at + i) for i in range(RUN))).alias("key"), at.alias("place")),
+    )
+    keys = F.when(runs, F.concat(by_word, by_run)).otherwise(by_word)
+    keyed = held.select("item_id", "phrase", F.inline(keys))
     # An empty word closes each document and keeps its length, so that every document has a row.
     last = docs.sparkSession.range(1).selectExpr(
-        "cast(null as bigint) item_id", "cast(array() as array<string>) phrase", "'' word", "0 place"
+        "cast(null as bigint) item_id", "cast(null as array<string>) phrase", "xxhash64('') key", "0 place"
     )
-    lookup = stored(rarest.unionByName(last), "lookup")
+    lookup = stored(keyed.unionByName(last), "lookup")
     blocks = lookup.count() // BLOCK + 1
 
     postings = docs.select(
@@ -73,11 +92,13 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
         "doc_id",
         F.concat(split_words(F.col("text")), F.array(F.lit(""))).alias("words"),
     ).select("row", "doc_id", "words", F.posexplode("words").alias("at", "word"))
+    run = F.xxhash64("word", *(F.get("words", F.col("at") + i) for i in range(1, RUN)))
+    postings = postings.select("*", F.explode(F.array(F.xxhash64("word"), run)).alias("key"))
     start = F.col("at") - F.col("place")
     there = F.when(start >= 0, F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("phrase")))
     shared = F.size(F.array_intersect("there", "phrase")) >= F.ceil(F.size(F.array_distinct("phrase")) * NEAR)
     passes = [
-        postings.join(F.broadcast(lookup.where(F.pmod(F.xxhash64("item_id", "phrase"), F.lit(blocks)) == block)), "word")
+        postings.join(F.broadcast(lookup.where(F.pmod(F.xxhash64("item_id", "phrase"), F.lit(blocks)) == block)), "key")
         .select("row", "doc_id", "at", "word", "item_id", "phrase", start.alias("start"), there.alias("there"))
         .withColumn("exact", (F.col("word") != "") & F.coalesce(F.col("there") == F.col("phrase"), F.lit(False)))
         .withColumn("near", ~F.col("exact") & (F.col("word") != "") & F.coalesce(shared, F.lit(False)))

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.llm.tables import lower_ascii, read_table, stored
+from tierhouse.llm.tables import lower_ascii, read_table, row_key, stored
 
 #: Consecutive words of a benchmark item that count as a leak.
 WINDOW = 10
@@ -119,8 +119,9 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without those that hold a passage of a benchmark item."""
-    leaks = find_passages(docs, items).where(F.size("passages") > 0).select("doc_id")
-    return docs.join(stored(leaks, "leaks"), "doc_id", "left_anti").select(docs.columns)
+    found = find_passages(docs.select(row_key().alias("doc_id"), "text"), items)
+    leaks = found.where(F.size("passages") > 0).select(F.col("doc_id").alias("row_key"))
+    return docs.withColumn("row_key", row_key()).join(stored(leaks, "leaks"), "row_key", "left_anti").select(docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.llm.components import connected_components
-from tierhouse.llm.tables import read_table, stored
+from tierhouse.llm.tables import read_table, row_key, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -170,10 +170,12 @@ def group_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with only the document of smallest doc_id of each group of near-duplicates.
 
-    Repeated rows of that doc_id are reduced to one; rows without a doc_id are left out.
+    Every group keeps one row, also where ids are NULL or stand for several texts.
     """
-    kept = group_near_duplicates(docs.select("doc_id", "text")).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    groups = group_near_duplicates(docs.select(row_key().alias("doc_id"), "text"))
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_key"))
+    keyed = docs.withColumn("row_key", row_key())
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -37,6 +37,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def row_key() -> Column:
+    """Tells rows (doc_id, text) apart where ids are NULL or repeated; sorts by doc_id, NULL last, then by text hash."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z in lower case, every other character as it is."""
     return F.translate(text, UPPER, UPPER.lower())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/corpus/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def open_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds ``folder`` and the folder's path in it, for files that tasks write themselves."""
+    if folder.startswith("file:"):
+        folder = "/" + folder[len("file:") :].lstrip("/")
+    return fs.FileSystem.from_uri(folder)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """The rows of ``df``, written once to the shared folder and read from there.
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tierhouse.llm.running_totals import add_bases
-from tierhouse.llm.tables import new_folder, read_table, stored
+from tierhouse.llm.tables import new_folder, open_store, read_table, stored
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
@@ -91,19 +91,13 @@ def encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    if folder.startswith("file:"):
-        folder = "/" + folder[len("file:") :].lstrip("/")
-    return fs.FileSystem.from_uri(folder)
-
-
 def _write_partition(definition: str, folder: str, end_id: int, keys: list[str]):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, width = encoder(definition).encode, encoder(definition).width
         end, part = np.array([end_id], width).tobytes(), TaskContext.get().partitionId()
         # A task that runs again writes files of its own; the stored index names those that count.
         name = f"tokens-{part:05d}-{uuid.uuid4().hex[:8]}"
-        store, path = _open(folder)
+        store, path = open_store(folder)
         starts, total = [0], 0
         with store.open_output_stream(f"{path}/{name}.bin") as out:
             for frame in frames:
@@ -135,7 +129,7 @@ def write_token_files(docs: DataFrame, order: list[str], definition: str, folder
     documents make no rows. ``folder`` is a path that all executors can write to.
     """
     keys = [c for c in docs.columns if c != "text"]
-    store, path = _open(folder)
+    store, path = open_store(folder)
     store.create_dir(path, recursive=True)
     fields = docs.select(keys).selectExpr(
         "*", "'' file", "0 part", "0L preceding", "0L position", "0L slot", "0L n_tokens"
@@ -149,7 +143,7 @@ class TokenFile:
     """One pair of files, memory-mapped where the store is a file system, else read by range."""
 
     def __init__(self, folder: str, name: str, width: np.dtype):
-        store, path = _open(folder)
+        store, path = open_store(folder)
         with store.open_input_file(f"{path}/{name}.idx") as f:
             self.starts = np.frombuffer(f.read(), "<i8")
         self.width, self.ids = width, None

@@ -148,3 +148,27 @@ def test_orders_and_orphans(sales, products, categories, customers_dim):
     assert rows(reconcile.order_customer_conflicts(sales)) == [("o1", 2, 3)]
     copies = reconcile.sales_line_duplicates(sales).select("sls_ord_num", "sls_prd_key", "copies")
     assert rows(copies) == [("o1", "a", 2)]
+
+
+def test_products_changed_in_transit(spark, products):
+    """A brute-force search over every made-up version; intervals are open, closed and inverted."""
+    more = products.union(spark.createDataFrame(
+        [(5, "C3", "a", None, 7, None, D("2024-01-10"), D("2024-01-09")), (None, "C3", "a", None, 9, None, D("2024-01-10"), D("2024-01-20")),
+         (6, "C3", "a", None, 8, None, D("2024-01-10"), D("2024-01-20")), (7, "C3", "c", None, 1, None, None, None)], products.schema))
+    starts = ["2021-12-31", "2022-01-01", "2023-12-31", "2024-01-01", "2024-01-09", "2024-01-10", "2024-01-20", "2024-01-21", None]
+    lines = [("o", k, 1, a and D(a), b and D(b), 3) for k in ("a", "b", "c", None) for a in starts for b in starts]
+    lines += lines[:40] + [("o", "a", None, D("2023-12-31"), D("2024-01-01"), None)]
+    table = spark.createDataFrame(lines, "sls_ord_num STRING, sls_prd_key STRING, sls_cust_id BIGINT, sls_order_dt DATE, sls_ship_dt DATE, sls_quantity INT")
+    versions = more.collect()
+
+    def on(key, day):
+        valid = [v for v in versions if v.prd_key == key and key and v.prd_start_dt and v.prd_start_dt <= day <= (v.prd_end_dt or day)]
+        return min(valid, key=lambda v: (-v.prd_start_dt.toordinal(), v.prd_id is None, v.prd_id or 0, v.prd_cost), default=None)
+
+    want = []
+    for order, key, customer, ordered, shipped, n in lines:
+        if ordered and shipped and ordered < shipped:
+            a, b = on(key, ordered), on(key, shipped)
+            if a and b and a.prd_start_dt != b.prd_start_dt:
+                want.append((order, key, customer, ordered, shipped, n, a.prd_id, b.prd_id, n and n * (b.prd_cost - a.prd_cost)))
+    assert want and rows(gold.products_changed_in_transit(table, more)) == expected(*want)

@@ -6,7 +6,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from tierhouse import model
-from tierhouse.plans import silver
+from tierhouse.plans import gold, reports, silver
 from tierhouse.sources.tables import read_table
 
 AS_OF = "2025-01-01 00:00:00"
@@ -37,8 +37,6 @@ def test_customers_shuffle_once_with_partial_limit(spark, sf001):
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
-    from tierhouse.plans import reports
-
     buf = io.StringIO()
     with redirect_stdout(buf):
         reports.shipping_lead_times_from(spark, sf001).explain("formatted")
@@ -63,3 +61,12 @@ def test_row_counts(spark, odd_dir):
             assert out.count() == ids == out.select("cst_id").distinct().count()
         else:
             assert out.count() == raw.count(), table
+
+
+def test_order_lines_are_scanned_once(spark, sf001):
+    for job in (gold.fact_sales_from, gold.products_changed_in_transit_from, reports.sales_by_category_year_from, reports.product_margin_by_year_from):
+        buf = io.StringIO()
+        with redirect_stdout(buf):
+            job(spark, sf001).explain("formatted")
+        scans = [line for line in buf.getvalue().splitlines() if line.startswith("ReadSchema") and "sls_" in line]
+        assert len(scans) == 1, job.__name__

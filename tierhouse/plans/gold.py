@@ -2,18 +2,16 @@
 
 Each lookup side is first reduced to one row per join key (its rule for picking among
 several matches applied as a partial aggregate or rank-1 window), so the joins never
-multiply rows of the larger side. The fact resolves product versions per distinct
-(product key, order date) pair instead of per line: that table is bounded by catalogue
-size times calendar days, and joining it back on both columns spreads a hot product over
-all of its order dates.
+multiply rows of the larger side. Order lines meet the whole timeline of their product and
+pick the version of their date from it, so they are read once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.functions import text
+from tierhouse.functions import dates, text
 from tierhouse.operators import history
 from tierhouse.operators.history import asc, desc
 from tierhouse.operators.joins import left_lookup
@@ -70,26 +68,37 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return joined
 
 
-def version_on_date(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """The product version valid on each distinct (product key, order date) of the sales.
+def product_timelines(products: DataFrame) -> DataFrame:
+    """One row per product key: ``__k`` and its ``__versions``, latest start first.
 
-    Valid means start <= order date and (open or order date <= end); among several the
-    latest start wins, then the smallest version id (NULL last), then the lowest cost.
-    Columns: ``__k``, ``__d``, ``prd_id``, ``prd_cost``.
+    Of versions valid over the same days only the one with the smallest id (NULL last), then the
+    lowest cost, is kept, so the calendar bounds a timeline however many rows a key has.
     """
-    pairs = (
-        sales.select(F.col("sls_prd_key").alias("__k"), F.col("sls_order_dt").alias("__d"))
-        .filter(F.col("__k").isNotNull() & F.col("__d").isNotNull())
-        .distinct()
+    usable = F.col("prd_key").isNotNull() & F.col("prd_start_dt").isNotNull()
+    best = F.min(F.struct(F.col("prd_id").isNull().alias("no_id"), "prd_id", "prd_cost")).alias("best")
+    spans = products.where(usable).groupBy(F.col("prd_key").alias("__k"), "prd_start_dt", "prd_end_dt").agg(best)
+    version = F.struct(
+        (-F.unix_date("prd_start_dt")).alias("latest_first"), "best.no_id", "best.prd_id", "best.prd_cost",
+        F.col("prd_start_dt").alias("start"), F.col("prd_end_dt").alias("end"),
     )
-    versions = products.select(
-        F.col("prd_key").alias("__vk"), "prd_id", "prd_cost", F.col("prd_start_dt").alias("__s"), F.col("prd_end_dt").alias("__e")
-    ).filter(F.col("__vk").isNotNull() & F.col("__s").isNotNull())
-    cand = pairs.join(versions, pairs["__k"] == versions["__vk"]).filter(
-        (F.col("__s") <= F.col("__d")) & (F.col("__e").isNull() | (F.col("__d") <= F.col("__e")))
-    )
-    best = history.latest_per_key(cand, ["__k", "__d"], [desc("__s"), asc("prd_id", nulls_first=False), asc("prd_cost")])
-    return best.select("__k", "__d", "prd_id", "prd_cost")
+    return spans.groupBy("__k").agg(F.array_sort(F.collect_list(version)).alias("__versions"))
+
+
+def with_versions(lines: DataFrame, products: DataFrame, **days: str) -> DataFrame:
+    """``lines`` with the product version valid on each of ``days`` (new column=date column), as a struct.
+
+    Valid means start <= day and (open or day <= end); among several the latest start wins, then
+    the smallest version id (NULL last), then the lowest cost. NULL where no version is valid. Lines are
+    read once: each meets the whole timeline of its product, which Spark broadcasts while
+    the catalogue is small, and otherwise joins in pieces where a product is hot.
+    """
+    joined = left_lookup(lines, product_timelines(products), ["sls_prd_key"], ["__k"])
+
+    def on(day: str) -> Column:
+        valid = lambda v: (v["start"] <= F.col(day)) & (v["end"].isNull() | (F.col(day) <= v["end"]))
+        return F.get(F.filter("__versions", valid), F.lit(0))
+
+    return joined.withColumns({name: on(day) for name, day in days.items()}).drop("__versions")
 
 
 def known_customer_ids(customers: DataFrame) -> DataFrame:
@@ -101,15 +110,42 @@ FACT_COLUMNS = [
     "sls_ord_num", "sls_prd_key", "prd_id", "sls_cust_id", "customer_found", "sls_order_dt",
     "sls_ship_dt", "sls_due_dt", "sls_sales", "sls_quantity", "sls_price",
 ]
+FACT_SCHEMA = (
+    "sls_ord_num STRING, sls_prd_key STRING, prd_id BIGINT, sls_cust_id BIGINT, customer_found BOOLEAN, sls_order_dt DATE, "
+    "sls_ship_dt DATE, sls_due_dt DATE, sls_sales INT, sls_quantity INT, sls_price INT"
+)
+
+
+def fact_month() -> Column:
+    """The slice of the stored fact that holds a line: its order month, 0 without a date."""
+    return F.coalesce(dates.month_index("sls_order_dt"), F.lit(0))
+
+
+def attach_dimensions(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """``lines`` with ``prd_id``, the version valid on the order date, and ``customer_found``."""
+    out = with_versions(lines, products, __version="sls_order_dt").withColumn("prd_id", F.col("__version.prd_id"))
+    out = left_lookup(out, known_customer_ids(customers), ["sls_cust_id"], ["__cid"])
+    return out.withColumn("customer_found", F.coalesce(F.col("__found"), F.lit(False))).drop("__version", "__found")
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Every cleaned order line with its valid product version and a known-customer flag."""
-    versions = version_on_date(sales, products)
-    out = left_lookup(sales, versions, ["sls_prd_key", "sls_order_dt"], ["__k", "__d"])
-    out = left_lookup(out, known_customer_ids(customers), ["sls_cust_id"], ["__cid"])
-    out = out.withColumn("customer_found", F.coalesce(F.col("__found"), F.lit(False)))
-    return out.select(*FACT_COLUMNS)
+    return attach_dimensions(sales, products, customers).select(*FACT_COLUMNS)
+
+
+def products_changed_in_transit(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines whose product got a new version between order and shipping, with the change in cost.
+
+    Explains margins that miss the plan: the goods were sold at one cost and left at another.
+    """
+    moving = sales.where("sls_ship_dt > sls_order_dt")
+    found = with_versions(moving, products, __ordered="sls_order_dt", __shipped="sls_ship_dt")
+    change = F.col("sls_quantity").cast("long") * (F.col("__shipped.prd_cost").cast("long") - F.col("__ordered.prd_cost"))
+    return found.where("__ordered.start <> __shipped.start").select(
+        "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_quantity",
+        F.col("__ordered.prd_id").alias("ordered_prd_id"), F.col("__shipped.prd_id").alias("shipped_prd_id"),
+        change.alias("cost_change"),
+    )
 
 
 def customer_dimension_history(history_rows: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
@@ -162,6 +198,11 @@ def fact_sales_from(spark: SparkSession, root: str, as_of: str | None = None) ->
     )
 
 
+def products_changed_in_transit_from(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    as_of = resolve_as_of(spark, as_of)
+    return products_changed_in_transit(*(silver_table(spark, root, t, as_of) for t in ("crm_sales_details", "crm_prd_info")))
+
+
 # ---- Equivalent SQL (DuckDB), run instant 2025-01-01 ----------------------------------------
 
 DIM_CUSTOMERS_SQL = f"""

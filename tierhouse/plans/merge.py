@@ -43,7 +43,7 @@ def new_distinct_rows(existing: DataFrame, delivery: DataFrame, columns: list[st
     return incoming.join(present, _same_row(incoming, present, columns), "left_anti")
 
 
-def _quarantine(store: LayerStore, rejects: DataFrame, table: str) -> None:
+def quarantine(store: LayerStore, rejects: DataFrame, table: str) -> None:
     """Adds the rejected lines that the quarantine does not hold yet."""
     if store.exists("quarantine", table):
         rejects = rejects.join(store.read("quarantine", table).select("line_id"), "line_id", "left_anti").select(rejects.columns)
@@ -62,7 +62,7 @@ def merge_sales(store: LayerStore, delivery_lines: DataFrame) -> int:
         parsed = delimited.parse_feed(delivery_lines, table)
     except delimited.FeedMissing:
         return 0
-    _quarantine(store, delimited.rejected_rows(parsed), f"{table}_delivery")
+    quarantine(store, delimited.rejected_rows(parsed), f"{table}_delivery")
     existing = store.read(model.BRONZE, table)
     added = new_distinct_rows(existing, delimited.good_rows(parsed, table), SALES_COLUMNS)
     path = store.write_version(added, model.BRONZE, table)
@@ -100,7 +100,7 @@ def merge_customers(
         parsed = delimited.parse_feed(delivery_lines, table)
     except delimited.FeedMissing:
         return
-    _quarantine(store, delimited.rejected_rows(parsed), f"{table}_delivery")
+    quarantine(store, delimited.rejected_rows(parsed), f"{table}_delivery")
     merge_customer_rows(store, delimited.good_rows(parsed, table), as_of, buckets)
 
 

@@ -20,7 +20,7 @@ from tierhouse.plans.gold import (
     DIM_CUSTOMERS_SQL,
     FACT_SALES_SQL,
     dim_customers,
-    version_on_date,
+    with_versions,
 )
 from tierhouse.plans.silver import CLEAN_CATEGORIES_SQL, CLEAN_PRODUCTS_SQL, silver_table
 from tierhouse.session import resolve_as_of
@@ -101,13 +101,8 @@ def _sales_by_key_and_date(sales: DataFrame, period_col, period_name: str) -> Da
 
 
 def _with_category(reduced: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Attaches (cat, subcat) to lines already reduced to (product key, order date) grain.
-
-    The version lookup takes its (key, date) pairs from the reduced table itself, so the
-    order lines are scanned and aggregated once.
-    """
-    versions = version_on_date(reduced, products)
-    out = left_lookup(reduced, versions, ["sls_prd_key", "sls_order_dt"], ["__k", "__d"])
+    """Attaches (cat, subcat) to lines already reduced to (product key, order date) grain."""
+    out = with_versions(reduced, products, __version="sls_order_dt").withColumn("prd_id", F.col("__version.prd_id"))
     return left_lookup(out, product_categories(products, categories), ["prd_id"], ["__pid"])
 
 
@@ -169,12 +164,11 @@ def product_margin_by_year(sales: DataFrame, products: DataFrame) -> DataFrame:
         F.count_if(known).alias("known"),
         F.count("*").alias("lines"),
     )
-    versions = version_on_date(dated, products)
-    priced = daily.join(versions, (F.col("sls_prd_key") == F.col("__k")) & (F.col("sls_order_dt") == F.col("__d")), "left")
-    found = F.col("__k").isNotNull()
+    priced = with_versions(daily, products, version="sls_order_dt")
+    found = F.col("version").isNotNull()
     sums = priced.groupBy("sls_prd_key", F.year("sls_order_dt").alias("order_year")).agg(
         F.sum(F.when(found, F.col("amount"))).alias("revenue"),
-        F.sum(F.when(found, F.col("pieces") * F.col("prd_cost"))).alias("cost"),
+        F.sum(F.when(found, F.col("pieces") * F.col("version.prd_cost"))).alias("cost"),
         F.sum(F.col("lines") - F.when(found, F.col("known")).otherwise(0)).alias("uncosted_lines"),
     )
     margin = F.col("revenue") - F.col("cost")

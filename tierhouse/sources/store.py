@@ -15,6 +15,9 @@ rewrites only the buckets its changed keys fall in, and the new version lists th
 folders of every other bucket, so the cost of a small upsert does not grow with the
 table.
 
+The sales fact is stored in slices by month instead, and a change rewrites only the months
+it falls in (:meth:`LayerStore.replace_slices`).
+
 Published tables are also registered in the session's catalog: ``<layer>.<table>`` is a view
 of all parts of the current version, and every commit renews it.
 """
@@ -24,8 +27,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -185,12 +189,15 @@ class LayerStore:
         tagged = df.withColumn(BUCKET, self.bucket_of(key, buckets))
         # One writer per bucket, so each bucket is one file rather than one per task.
         tagged.repartition(buckets, BUCKET).write.partitionBy(BUCKET).parquet(path)
+        return path, self._found_buckets(path)
+
+    def _found_buckets(self, path: str) -> dict[str, list[str]]:
         found = {}
         for st in self._fs.listStatus(self._Path(path)):
             name = st.getPath().getName()
             if st.isDirectory() and name.startswith(f"{BUCKET}="):
                 found[name.split("=", 1)[1]] = [f"{path}/{name}"]
-        return path, found
+        return found
 
     def _commit_buckets(self, layer: str, table: str, path: str, by_bucket: dict, info: dict, schema: T.StructType) -> None:
         parts = [p for b in sorted(by_bucket, key=int) for p in by_bucket[b]]
@@ -254,6 +261,29 @@ class LayerStore:
         merged.update(written)
         self._commit_buckets(layer, table, path, merged, dict(info or {}, bucket_key=key, bucket_count=buckets), rows.schema)
 
+    # ---- sliced tables -------------------------------------------------------------
+    def replace_slices(
+        self, df: DataFrame, layer: str, table: str, slice_of: Column, slices: Iterable[int] | None = None, info: dict | None = None
+    ) -> None:
+        """Replaces whole slices of a table, such as months; all other slices keep their files.
+
+        ``slice_of`` gives each row's slice as a number. ``slices`` lists those that ``df`` replaces; without it
+        the table is replaced altogether. Large slices are written by several tasks, small ones share one.
+        """
+        path = f"{self.table_dir(layer, table)}/{self._new_version()}"
+        df.withColumn(BUCKET, slice_of).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(path)
+        kept = {}
+        if slices is not None:
+            gone = set(map(str, slices))
+            kept = {s: parts for s, parts in self.commit_info(layer, table).get("buckets", {}).items() if s not in gone}
+        self._commit_buckets(layer, table, path, kept | self._found_buckets(path), info or {}, df.schema)
+
+    def read_slices(self, layer: str, table: str, slices: Iterable[int], schema: T.StructType | str) -> DataFrame:
+        """The rows of some slices; other slices are not read."""
+        held = self.commit_info(layer, table).get("buckets", {})
+        parts = [p for s in slices for p in held.get(str(s), [])]
+        return self.spark.read.parquet(*parts) if parts else self.spark.createDataFrame([], schema)
+
     # ---- catalog -----------------------------------------------------------------
     def ensure_namespace(self, layer: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")

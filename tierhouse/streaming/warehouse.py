@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierhouse import model
-from tierhouse.plans import silver, warehouse
+from tierhouse.plans import gold, silver, warehouse
 from tierhouse.session import new_work_dir, resolve_as_of
 from tierhouse.sources import delimited
 from tierhouse.sources.store import LayerStore
@@ -25,10 +25,6 @@ LINE_SCHEMA = "line_id BIGINT, file_path STRING, line STRING"
 SALES = "crm_sales_details"
 #: The line of each file that may be its header: the one with the smallest id so far.
 FIRST_LINES = ("stream", "first_lines")
-FACT_SCHEMA = (
-    "sls_ord_num STRING, sls_prd_key STRING, prd_id BIGINT, sls_cust_id BIGINT, customer_found BOOLEAN, sls_order_dt DATE, "
-    "sls_ship_dt DATE, sls_due_dt DATE, sls_sales INT, sls_quantity INT, sls_price INT"
-)
 
 
 def _add_lines(store: LayerStore, batch: DataFrame, files: set[str], checkpoint: str, batch_id: int, as_of: str) -> None:
@@ -93,4 +89,4 @@ def stream_refresh_warehouse_from(spark: SparkSession, root: str, as_of: str | N
         spark, root, "extract_lines.parquet", store, f"{work}/_checkpoint", resolve_as_of(spark, as_of)
     )
     query.awaitTermination()
-    return store.read_table(model.GOLD, "fact_sales", FACT_SCHEMA)
+    return store.read_table(model.GOLD, "fact_sales", gold.FACT_SCHEMA)

@@ -10,13 +10,20 @@ import duckdb
 from tierhouse.plans import silver
 
 AS_OF = "2025-01-01 00:00:00"
+#: Cleaning jobs that hand-worked rows test instead of SQL.
+CLEANED = {
+    "clean_sales": silver.clean_sales_from,
+    "clean_products": silver.clean_products_from,
+    "clean_demographics": silver.clean_demographics_from,
+}
 
 
 def duck_rows(root, sql, spark=None):
-    """Runs SQL over the tables of ``root``; with a session, ``clean_sales`` is the job's cleaned order lines."""
+    """Runs SQL over the tables of ``root``; with a session, tables named in ``CLEANED`` are what their jobs return."""
     con = duckdb.connect()
-    if spark is not None and "clean_sales" in sql:
-        con.register("clean_sales", silver.clean_sales_from(spark, root, AS_OF).toArrow())
+    for name, job in CLEANED.items():
+        if spark is not None and name in sql:
+            con.register(name, job(spark, root, AS_OF).toArrow())
     for path in glob.glob(os.path.join(root, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

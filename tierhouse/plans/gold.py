@@ -18,9 +18,7 @@ from tierhouse.operators.joins import left_lookup
 from tierhouse.plans.silver import (
     CLEAN_CATEGORIES_SQL,
     CLEAN_CUSTOMERS_SQL,
-    CLEAN_DEMOGRAPHICS_SQL,
     CLEAN_LOCATIONS_SQL,
-    CLEAN_PRODUCTS_SQL,
     silver_table,
 )
 from tierhouse.plans.versions import CUSTOMER_HISTORY_SQL, customer_history
@@ -210,7 +208,7 @@ WITH c AS ({CLEAN_CUSTOMERS_SQL}),
 d AS (
   SELECT k, bdate, gen FROM (
     SELECT k, bdate, gen, row_number() OVER (PARTITION BY k ORDER BY bdate DESC NULLS LAST, gen ASC NULLS FIRST) AS rn
-    FROM (SELECT DISTINCT trim(cid, ' ') AS k, bdate, gen FROM ({CLEAN_DEMOGRAPHICS_SQL}) WHERE cid IS NOT NULL)
+    FROM (SELECT DISTINCT trim(cid, ' ') AS k, bdate, gen FROM clean_demographics WHERE cid IS NOT NULL)
   ) WHERE rn = 1
 ),
 l AS (SELECT trim(cid, ' ') AS k, min(cntry) AS country FROM ({CLEAN_LOCATIONS_SQL}) WHERE cid IS NOT NULL GROUP BY 1)
@@ -220,7 +218,7 @@ FROM c LEFT JOIN d ON trim(c.cst_key, ' ') = d.k LEFT JOIN l ON trim(c.cst_key,
 """
 
 DIM_PRODUCTS_SQL = f"""
-WITH p AS ({CLEAN_PRODUCTS_SQL}),
+WITH p AS (FROM clean_products),
 k AS (SELECT DISTINCT id, cat, subcat, maintenance FROM ({CLEAN_CATEGORIES_SQL}))
 SELECT p.prd_id, p.cat_id, p.prd_key, p.prd_nm, p.prd_cost, p.prd_line, p.prd_start_dt, k.cat, k.subcat, k.maintenance
 FROM p LEFT JOIN k ON p.cat_id = k.id
@@ -229,7 +227,7 @@ WHERE p.prd_end_dt IS NULL AND p.prd_key IS NOT NULL
 
 FACT_SALES_SQL = f"""
 WITH s AS (SELECT * FROM clean_sales),
-p AS ({CLEAN_PRODUCTS_SQL}),
+p AS (FROM clean_products),
 c AS (SELECT DISTINCT cst_id FROM ({CLEAN_CUSTOMERS_SQL})),
 pairs AS (SELECT DISTINCT sls_prd_key AS k, sls_order_dt AS d FROM s WHERE sls_prd_key IS NOT NULL AND sls_order_dt IS NOT NULL),
 best AS (
@@ -251,7 +249,7 @@ WITH h AS ({CUSTOMER_HISTORY_SQL}),
 d AS (
   SELECT k, bdate, gen FROM (
     SELECT k, bdate, gen, row_number() OVER (PARTITION BY k ORDER BY bdate DESC NULLS LAST, gen ASC NULLS FIRST) AS rn
-    FROM (SELECT DISTINCT trim(cid, ' ') AS k, bdate, gen FROM ({CLEAN_DEMOGRAPHICS_SQL}) WHERE cid IS NOT NULL)
+    FROM (SELECT DISTINCT trim(cid, ' ') AS k, bdate, gen FROM clean_demographics WHERE cid IS NOT NULL)
   ) WHERE rn = 1
 ),
 l AS (SELECT trim(cid, ' ') AS k, min(cntry) AS country FROM ({CLEAN_LOCATIONS_SQL}) WHERE cid IS NOT NULL GROUP BY 1)

@@ -17,9 +17,7 @@ from tierhouse.operators.joins import anti_lookup
 from tierhouse.plans.silver import (
     CLEAN_CATEGORIES_SQL,
     CLEAN_CUSTOMERS_SQL,
-    CLEAN_DEMOGRAPHICS_SQL,
     CLEAN_LOCATIONS_SQL,
-    CLEAN_PRODUCTS_SQL,
     clean_table,
     silver_table,
 )
@@ -306,19 +304,19 @@ SELECT sls_cust_id, count(*) AS lines FROM clean_sales s
 WHERE NOT EXISTS (SELECT 1 FROM ({CLEAN_CUSTOMERS_SQL}) c WHERE c.cst_id = s.sls_cust_id)
 GROUP BY sls_cust_id
 """
-ORPHAN_SALES_PRODUCTS_SQL = f"""
+ORPHAN_SALES_PRODUCTS_SQL = """
 SELECT sls_prd_key, count(*) AS lines FROM clean_sales s
-WHERE NOT EXISTS (SELECT 1 FROM ({CLEAN_PRODUCTS_SQL}) p WHERE p.prd_key = s.sls_prd_key)
+WHERE NOT EXISTS (SELECT 1 FROM clean_products p WHERE p.prd_key = s.sls_prd_key)
 GROUP BY sls_prd_key
 """
 PRODUCT_CATEGORY_ORPHANS_SQL = f"""
-SELECT cat_id, count(*) AS versions FROM ({CLEAN_PRODUCTS_SQL}) p
+SELECT cat_id, count(*) AS versions FROM clean_products p
 WHERE NOT EXISTS (SELECT 1 FROM ({CLEAN_CATEGORIES_SQL}) k WHERE k.id = p.cat_id)
 GROUP BY cat_id
 """
 UNMATCHED_ERP_CUSTOMERS_SQL = f"""
 WITH c AS (SELECT DISTINCT cst_key FROM ({CLEAN_CUSTOMERS_SQL}) WHERE cst_key IS NOT NULL),
-d AS (SELECT DISTINCT cid FROM ({CLEAN_DEMOGRAPHICS_SQL}) WHERE cid IS NOT NULL),
+d AS (SELECT DISTINCT cid FROM clean_demographics WHERE cid IS NOT NULL),
 l AS (SELECT DISTINCT cid FROM ({CLEAN_LOCATIONS_SQL}) WHERE cid IS NOT NULL)
 SELECT 'erp_cust_az12' AS table_name, 'unknown_in_crm' AS issue, cid AS customer_key FROM d
   WHERE trim(cid, ' ') NOT IN (SELECT trim(cst_key, ' ') FROM c)
@@ -335,7 +333,7 @@ SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due
 FROM crm_sales_details
 GROUP BY ALL HAVING count(*) > 1
 """
-ORDER_TOTALS_SQL = f"""
+ORDER_TOTALS_SQL = """
 SELECT sls_ord_num, count(*) AS lines, count(DISTINCT sls_cust_id) AS customers,
        CAST(sum(sls_quantity) AS BIGINT) AS quantity, CAST(sum(sls_sales) AS BIGINT) AS sales,
        min(sls_order_dt) AS order_dt, max(sls_ship_dt) AS last_ship_dt
@@ -378,9 +376,9 @@ SILVER_ROW_RECONCILIATION_SQL = "\nUNION ALL\n".join(
     f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM ({sql})) AS dropped"
     for t, sql in (
         ("crm_cust_info", CLEAN_CUSTOMERS_SQL),
-        ("crm_prd_info", CLEAN_PRODUCTS_SQL),
+        ("crm_prd_info", "FROM clean_products"),
         ("crm_sales_details", "FROM clean_sales"),
-        ("erp_cust_az12", CLEAN_DEMOGRAPHICS_SQL),
+        ("erp_cust_az12", "FROM clean_demographics"),
         ("erp_loc_a101", CLEAN_LOCATIONS_SQL),
         ("erp_px_cat_g1v2", CLEAN_CATEGORIES_SQL),
     )

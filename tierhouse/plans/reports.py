@@ -22,7 +22,7 @@ from tierhouse.plans.gold import (
     dim_customers,
     with_versions,
 )
-from tierhouse.plans.silver import CLEAN_CATEGORIES_SQL, CLEAN_PRODUCTS_SQL, silver_table
+from tierhouse.plans.silver import CLEAN_CATEGORIES_SQL, silver_table
 from tierhouse.session import resolve_as_of
 
 
@@ -394,7 +394,7 @@ _CATEGORY_OF_PRODUCT = f"""
 SELECT prd_id, cat, subcat FROM (
   SELECT p.prd_id, k.cat, k.subcat,
          row_number() OVER (PARTITION BY p.prd_id ORDER BY k.cat ASC NULLS LAST, k.subcat ASC NULLS LAST) AS rn
-  FROM ({CLEAN_PRODUCTS_SQL}) p JOIN (SELECT DISTINCT id, cat, subcat FROM ({CLEAN_CATEGORIES_SQL})) k ON p.cat_id = k.id
+  FROM clean_products p JOIN (SELECT DISTINCT id, cat, subcat FROM ({CLEAN_CATEGORIES_SQL})) k ON p.cat_id = k.id
   WHERE p.prd_id IS NOT NULL
 ) WHERE rn = 1
 """
@@ -473,6 +473,6 @@ SELECT cat_id, prd_key, prd_id, prd_start_dt, prev_cost, prd_cost, CAST(prd_cost
   SELECT *, lag(prd_cost) OVER (PARTITION BY cat_id, prd_key ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST,
          prd_nm ASC NULLS FIRST, prd_cost ASC NULLS FIRST, prd_line ASC NULLS FIRST, prd_end_dt ASC NULLS FIRST) AS prev_cost
   FROM (SELECT DISTINCT cat_id, prd_key, prd_id, prd_nm, prd_cost, prd_line, prd_start_dt, prd_end_dt
-        FROM ({CLEAN_PRODUCTS_SQL}) WHERE cat_id IS NOT NULL AND prd_key IS NOT NULL)
+        FROM clean_products WHERE cat_id IS NOT NULL AND prd_key IS NOT NULL)
 ) WHERE prev_cost IS NOT NULL AND prd_cost <> prev_cost
 """

@@ -83,7 +83,3 @@ STREAM_CUSTOMER_UPSERTS_SQL = (
     "SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, cst_create_date "
     f"FROM ({silver.CLEAN_CUSTOMERS_SQL})"
 )
-STREAM_PRODUCT_VERSIONS_SQL = (
-    "SELECT prd_id, cat_id, prd_key, prd_nm, prd_cost, prd_line, prd_start_dt, prd_end_dt "
-    f"FROM ({silver.CLEAN_PRODUCTS_SQL})"
-)

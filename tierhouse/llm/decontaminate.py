@@ -120,8 +120,9 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without those that hold a passage of a benchmark item."""
     found = find_passages(docs.select(row_key().alias("doc_id"), "text"), items)
-    leaks = found.where(F.size("passages") > 0).select(F.col("doc_id").alias("row_key"))
-    return docs.withColumn("row_key", row_key()).join(stored(leaks, "leaks"), "row_key", "left_anti").select(docs.columns)
+    leaks = found.where(F.size("passages") > 0).select(F.col("doc_id").alias("key"))
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), row_key().alias("key"))
+    return keyed.join(stored(leaks, "leaks"), "key", "left_anti").select("row.*")
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -173,9 +173,9 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     Every group keeps one row, also where ids are NULL or stand for several texts.
     """
     groups = group_near_duplicates(docs.select(row_key().alias("doc_id"), "text"))
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_key"))
-    keyed = docs.withColumn("row_key", row_key())
-    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), row_key().alias("key"))
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

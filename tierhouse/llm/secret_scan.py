@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,29 +45,71 @@ ENOUGH = 100
 #: Kinds of spans in the order in which they are listed at the same start.
 KINDS = ("assign", "access", "hex", "random")
 LONGEST_CLASS = 16
+#: Matches of a text that are placed in one go.
+SMALLEST_BLOCK = 64
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def in_blocks(array: Column) -> Column:
+    """``array`` cut into blocks of about the square root of its size, so that steps over blocks stay cheap on long ones."""
+    size = F.greatest(F.lit(SMALLEST_BLOCK), F.ceil(F.sqrt(F.size(array))).cast("int"))
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(array), F.lit(1)), size), lambda at: F.slice(array, at, size))
 
 
 def spans(text: Column, kind: str, pattern: str, value_group: int = 0, least: int = 0) -> Column:
     """All leftmost, non-overlapping matches as (start, end, kind, value), counted in characters.
 
     Matches whose ``value_group`` is shorter than ``least`` are dropped after matching. The text
-    between matches gives their places; it is split only where there is a match.
+    between matches gives their places; it is split only where there is a match. Places are
+    summed up within blocks of matches, each from where the one before ends.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)) if value_group else found
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"), values.alias("value"))
     none = F.array().cast("array<struct<start:int,end:int,kind:string,value:string>>")
+    length = lambda part: F.length(part["gap"]) + F.coalesce(F.length(part["match"]), F.lit(0))
 
     def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["match"]), F.lit(0))
+        start, end = state["at"] + F.length(part["gap"]), state["at"] + length(part)
         span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), part["value"].alias("value"))
         keep = F.coalesce(F.length(part["value"]) >= least, F.lit(False))
         more = F.when(keep, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
         return F.struct(end.alias("at"), more.alias("spans"))
 
-    walk = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
-    return F.when(text.rlike(pattern), walk).otherwise(none)
+    def walk(parts: Column, start: Column) -> Column:
+        return F.aggregate(parts, F.struct(start.alias("at"), none.alias("spans")), step, lambda s: s["spans"])
+
+    def place(state: Column, block: Column) -> Column:
+        end = state["at"] + F.aggregate(block, F.lit(0), lambda total, part: total + length(part))
+        return F.struct(end.alias("at"), F.concat(state["starts"], F.array(state["at"])).alias("starts"))
+
+    def walk_all(blocks: Column) -> Column:
+        first = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+        return F.flatten(F.zip_with(blocks, F.aggregate(blocks, first, place, lambda s: s["starts"]), walk))
+
+    return F.when(text.rlike(pattern), once(once(parts, in_blocks), walk_all)).otherwise(none)
+
+
+def apart_from(known: Column, found: Column) -> Column:
+    """Spans of ``found`` that overlap none of ``known``, which is sorted by start.
+
+    Only blocks of known spans that reach over a span are compared with it one by one.
+    """
+    overlaps = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+    def bounded(block: Column) -> Column:
+        start, end = (edge(F.transform(block, lambda k: k[name])) for name, edge in (("start", F.array_min), ("end", F.array_max)))
+        return F.struct(start.alias("start"), end.alias("end"), block.alias("spans"))
+
+    def free(blocks: Column) -> Column:
+        hit = lambda s: F.exists(blocks, lambda b: F.coalesce(overlaps(b, s), F.lit(False)) & F.exists(b["spans"], lambda k: overlaps(k, s)))
+        return F.filter(found, lambda s: ~hit(s))
+
+    return F.when((F.size(known) == 0) | (F.size(found) == 0), found).otherwise(once(F.transform(in_blocks(known), bounded), free))
 
 
 def in_order(found: Column) -> Column:
@@ -160,9 +203,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     known = F.concat(
         spans(text, "assign", ASSIGN, 1, ASSIGNED), spans(text, "access", ACCESS), spans(text, "hex", HEX)
     )
-    rows = docs.select("doc_id", known.alias("known"), spans(text, "random", STRETCH).alias("stretches"))
-    apart = lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-    rows = rows.withColumn("stretches", F.filter("stretches", apart))
+    rows = docs.select("doc_id", in_order(known).alias("known"), spans(text, "random", STRETCH).alias("stretches"))
+    rows = rows.withColumn("stretches", apart_from(F.col("known"), F.col("stretches")))
 
     def tested(s: Column) -> Column:
         encoding = _encoding(s["value"])
@@ -179,7 +221,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     rows = stored(
         rows.select(
             "doc_id",
-            in_order(F.col("known")).alias("known"),
+            "known",
             F.transform("stretches", tested).alias("stretches"),
         ),
         "secrets",

@@ -16,11 +16,6 @@ RULES = (
     ("com/fr/", "allow"),
     ("com/de/", "block"),
 )
-#: Hosts that serve the same pages under another name redirect to the name without these.
-SAME_SITE = r"^(www\d?|m|amp)\."
-#: Query parameters that only record where a visitor came from.
-TRACKING = r"(^|&)(utm_[^=&]*|ref|fbclid|gclid)(=[^&]*)?(?=&|$)"
-
 _LINK_TAG = r"(?is)<(?:link|meta)\b[^>]*>"
 _REDIRECTS = r"""(?is)(rel\s*=\s*["']?canonical|http-equiv\s*=\s*["']?refresh)"""
 _TARGET = r"""(?is)(?:href\s*=\s*["']?|content\s*=\s*["']?\s*\d+\s*;\s*url\s*=\s*["']?)([^"'>\s]+)"""
@@ -43,29 +38,47 @@ def fitting_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...])
 
 
 def page_key(url: Column) -> Column:
-    """One spelling for urls that servers redirect to each other; NULL where there is no host.
-
-    Scheme, fragment, tracking parameters, a mobile or ``www`` host name and the ending of
-    the path (slash, ``index.html``, ``.html``) make no difference.
-    """
+    """A url as its server sees it: scheme and host in lower case, no fragment. NULL where there is no host."""
     host, path = host_and_path(url)
-    query = F.regexp_replace(F.regexp_extract(url, r"(?s)^[^?#]*\?([^#]*)", 1), TRACKING, "")
-    path = F.regexp_replace(path, r"(/index)?(\.html?)?/*$", "")
-    return F.when(host != "", F.concat(F.regexp_replace(host, SAME_SITE, ""), path, F.lit("?"), F.ltrim(query, F.lit("&"))))
+    part = lambda pattern: F.regexp_extract(url, pattern, 1)
+    scheme, query = lower_ascii(part(r"(?s)^(.*?)://")), part(r"(?s)^[^?#]*(\?[^#]*)")
+    return F.when(host != "", F.concat(scheme, F.lit("://"), host, F.when(path == "", "/").otherwise(path), query))
+
+
+def _without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` steps taken."""
+
+    def step(kept: Column, name: Column) -> Column:
+        up = F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(0)))
+        return F.when(name == "..", up).when(name == ".", kept).otherwise(F.concat(kept, F.array(name)))
+
+    names = F.split(F.substring(path, 2, 1 << 30), "/")
+    folder = F.element_at(names, -1).isin(".", "..")
+    kept = F.aggregate(names, F.array().cast("array<string>"), step)
+    return F.concat(F.lit("/"), F.array_join(F.when(folder, F.concat(kept, F.array(F.lit("")))).otherwise(kept), "/"))
+
+
+def absolute(target: Column, url: Column) -> Column:
+    """The full url that a page at ``url`` means by ``target``."""
+    part = lambda pattern, of: F.regexp_extract(of, pattern, 1)
+    scheme, site = part(r"(?s)^(.*?:)//", url), part(r"(?s)^(.*?://[^/?#]*)", url)
+    path = host_and_path(url)[1]
+    folder = F.when(path == "", "/").otherwise(F.regexp_extract(path, r"(?s)^(.*/)", 1))
+    step, rest = part(r"(?s)^([^?#]*)", target), part(r"(?s)^[^?#]*(.*)$", target)
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(scheme, target))
+        .when(step == "", F.concat(site, F.when(path == "", "/").otherwise(path), rest))
+        .otherwise(F.concat(site, _without_dots(F.when(step.startswith("/"), step).otherwise(F.concat(folder, step))), rest))
+    )
 
 
 def declared_targets(url: Column, html: Column) -> Column:
     """Full urls that a page names as its canonical address or redirects to."""
     tags = F.filter(F.regexp_extract_all(html, F.lit(_LINK_TAG), F.lit(0)), lambda t: t.rlike(_REDIRECTS))
-    site = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
-
-    def absolute(tag: Column) -> Column:
-        target = F.regexp_extract(tag, _TARGET, 1)
-        return F.when(target.startswith("//"), F.concat(F.lit("http:"), target)).when(
-            target.startswith("/"), F.concat(site, target)
-        ).otherwise(target)
-
-    return F.coalesce(F.transform(tags, absolute), F.array().cast("array<string>"))
+    named = F.transform(tags, lambda tag: F.replace(F.regexp_extract(tag, _TARGET, 1), F.lit("&amp;"), F.lit("&")))
+    named = F.filter(named, lambda target: target != "")
+    return F.coalesce(F.transform(named, lambda target: absolute(target, url)), F.array().cast("array<string>"))
 
 
 def judge_pages(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:
@@ -73,7 +86,8 @@ def judge_pages(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
 
     A page that a rule fits gets that rule's verdict. Any other page follows its aliases, which
     are all pages reachable over redirects and canonical links: allowed if a rule allows one of
-    them, else blocked if a rule blocks one, else allowed. ``aliases_judged`` tells
+    them, else blocked if a rule blocks one, else allowed. Only links that pages declare count; urls
+    that merely look alike are pages of their own. ``aliases_judged`` tells
     whether an alias decided. Pages without a usable url have no aliases and are allowed.
     """
     host, path = host_and_path(F.col("url"))

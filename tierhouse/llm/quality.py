@@ -14,14 +14,18 @@ from tierhouse.llm.tables import read_table
 
 #: Labelled documents that the classifier learns from and compares with, at most.
 SAMPLE = 4000
-#: Terms with the highest document frequency that span the semantic space.
-TERMS = 4000
+#: Terms of each kind with the highest document frequency that span the semantic space.
+TERMS = 3000
+#: Numbers that runs of four letters are hashed to.
+LETTER_RUNS = 1 << 15
 DIMENSIONS = 64
 NEIGHBOURS = 15
 #: Documents scored below this are rejected.
 THRESHOLD = 0.3
 
-#: Characters that count as alike. A term is three in a row; other characters share a class.
+#: Terms of one kind are runs of letters, which carry words and so what a text is about. Those of the other
+#: kind are runs of three character classes, which carry its form. Characters listed here together are a class,
+#: and all others are one too.
 ALIKE = (
     b"abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256)),
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -33,17 +37,27 @@ _CLASSES = np.zeros(256, np.int32)
 for _number, _group in enumerate(ALIKE, 1):
     _CLASSES[list(_group)] = _number
 _BASE = len(ALIKE) + 1
-#: Steps between no repetition and nothing but repetition, and their weight beside the terms.
+_FORMS = _BASE**3
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint32)
+#: Steps between no repetition and nothing but repetition.
 REPEAT_STEPS = 9
+#: Weights of what a text is about and of its repetition beside its form.
+LETTER_WEIGHT = 0.6
 REPEAT_WEIGHT = 0.7
 
 
 def term_counts(text: bytes) -> np.ndarray:
-    """How often each class trigram occurs in the whole text."""
-    c = _CLASSES[np.frombuffer(text, np.uint8)]
-    if len(c) < 3:
-        return np.zeros(_BASE**3, np.int64)
-    return np.bincount((c[:-2] * _BASE + c[1:-1]) * _BASE + c[2:], minlength=_BASE**3)
+    """How often each run of character classes, and then each hash of four letters, occurs in the whole text."""
+    data = np.frombuffer(text, np.uint8)
+    counts = np.zeros(_FORMS + LETTER_RUNS, np.int64)
+    if len(data) >= 3:
+        c = _CLASSES[data]
+        counts[:_FORMS] = np.bincount((c[:-2] * _BASE + c[1:-1]) * _BASE + c[2:], minlength=_FORMS)
+    if len(data) >= 4:
+        c = _LOWER[data]
+        run = (c[:-3] << 24) | (c[1:-2] << 16) | (c[2:-1] << 8) | c[3:]
+        counts[_FORMS:] = np.bincount((run * np.uint32(2654435761)) >> 17, minlength=LETTER_RUNS)
+    return counts
 
 
 def repetition(text: bytes) -> tuple[float, float]:
@@ -72,7 +86,9 @@ class Classifier:
     def features(self, counts: np.ndarray, repeats: np.ndarray) -> np.ndarray:
         steps = np.linspace(0, 1, REPEAT_STEPS)
         near = [np.maximum(0, 1 - np.abs(r[:, None] - steps) * (REPEAT_STEPS - 1)) for r in repeats.T]
-        return _unit(np.hstack([_unit(np.log1p(counts) * self.rarity), *(REPEAT_WEIGHT * n for n in near)]))
+        weighed, forms = np.log1p(counts) * self.rarity, self.terms < _FORMS
+        kinds = [_unit(weighed[:, forms]), LETTER_WEIGHT * _unit(weighed[:, ~forms])]
+        return _unit(np.hstack([*kinds, *(REPEAT_WEIGHT * n for n in near)]))
 
     def score(self, texts: list[bytes | None]) -> np.ndarray:
         """Votes for label 1 among the nearest labelled documents, weighted by similarity."""
@@ -128,10 +144,11 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Classifier:
     if rows.empty:
         none = np.zeros(0)
         return Classifier(none.astype(int), none, none, none, none, 0.5)
-    frequency = np.bincount(np.concatenate(rows["terms"].tolist()).astype(int), minlength=_BASE**3)
-    terms = np.sort(np.argsort(-frequency, kind="stable")[:TERMS])
+    frequency = np.bincount(np.concatenate(rows["terms"].tolist()).astype(int), minlength=_FORMS + LETTER_RUNS)
+    kinds = ((0, frequency[:_FORMS]), (_FORMS, frequency[_FORMS:]))
+    terms = np.concatenate([first + np.sort(np.argsort(-held, kind="stable")[:TERMS]) for first, held in kinds])
     counts = np.zeros((len(rows), len(terms)), np.float32)
-    column = np.full(_BASE**3, -1)
+    column = np.full(len(frequency), -1)
     column[terms] = np.arange(len(terms))
     for row, (found, times) in enumerate(zip(rows["terms"], rows["counts"])):
         at = column[np.asarray(found, int)]
@@ -151,7 +168,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Classifier:
 def score_with(spark: SparkSession, model: Classifier, text: Column, block: int = 256) -> Column:
     """The classifier's score of a text column, computed in blocks of ``block`` documents.
 
-    The model is broadcast: at most SAMPLE vectors of DIMENSIONS numbers, and TERMS axes.
+    The model is broadcast: at most SAMPLE vectors of DIMENSIONS numbers, and an axis for each term.
     """
     shared = spark.sparkContext.broadcast(model)
 

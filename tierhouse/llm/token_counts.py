@@ -1,4 +1,9 @@
-"""Number of tokens of each document under a unigram vocabulary, without making the tokens."""
+"""Number of tokens of each document under a unigram vocabulary, without making the tokens.
+
+Counts are exact for unigram models. The default vocabulary file belongs to a BPE model, whose scores are
+merge ranks: the best-scoring split then has more pieces than that model's own tokenizer makes, about a
+seventh more on prose. Such counts compare documents and sources; they bound a budget from above.
+"""
 
 from __future__ import annotations
 
@@ -19,8 +24,10 @@ VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
 #: How far an unknown character scores below the worst piece.
 UNKNOWN_PENALTY = 10.0
-#: Words whose counts a task remembers.
-REMEMBERED_WORDS = 1_000_000
+#: Words whose counts a task remembers, and the longest among them. Texts without spaces are one word each,
+#: and these do not come again.
+REMEMBERED_WORDS = 500_000
+LONGEST_REMEMBERED = 64
 
 
 def load_pieces(path: str) -> dict[str, float]:
@@ -78,7 +85,11 @@ class PieceCounter:
             self.words.clear()
             new = set(words)
         self.words.update((w, self._count_word(SPACE + w)) for w in new)
-        return sum(map(self.words.__getitem__, words))
+        total = sum(map(self.words.__getitem__, words))
+        for word in new:
+            if len(word) > LONGEST_REMEMBERED:
+                del self.words[word]
+        return total
 
 
 def token_count(spark: SparkSession, text: Column, pieces: dict[str, float]) -> Column:

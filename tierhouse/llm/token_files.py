@@ -28,8 +28,12 @@ from tierhouse.llm.tables import new_folder, open_store, read_table, stored
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
-#: Words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 1_000_000
+#: Bytes of words and ids that a Python worker remembers, and the longest word among them. Texts without
+#: spaces are one word each, and these do not come again.
+REMEMBERED_BYTES = 1 << 27
+LONGEST_REMEMBERED = 64
+#: What Python keeps for each word besides its letters and ids.
+WORD_OVERHEAD = 200
 MARKS = (b",", b".")
 
 
@@ -52,6 +56,7 @@ class Encoder:
         letters = ("abcdefghijklmnopqrstuvwxyz", "the", "tokens")
         self.by_letters = self.by_word and all(self._letter_ids(w) == ids(w) for w in letters)
         self.words: dict[bytes, bytes] = {}
+        self.held = 0
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -68,13 +73,20 @@ class Encoder:
             text = text.lower()
         words = text.split()
         new = set(words).difference(self.words)
-        if len(self.words) + len(new) > REMEMBERED_WORDS:
+        if self.held > REMEMBERED_BYTES:
             self.words.clear()
-            new = set(words)
+            new, self.held = set(words), 0
         marked = [w for w in new if w[-1:] in MARKS and w[-2:-1].isalpha()]
-        self._learn(list(new.difference(marked).union(w[:-1] for w in marked).union(MARKS).difference(self.words)))
+        learned = list(new.difference(marked).union(w[:-1] for w in marked).union(MARKS).difference(self.words))
+        self._learn(learned)
         self.words.update((w, self.words[w[:-1]] + self.words[w[-1:]]) for w in marked)
-        return b"".join(map(self.words.__getitem__, words))
+        found = b"".join(map(self.words.__getitem__, words))
+        for word in (*learned, *marked):
+            if len(word) > LONGEST_REMEMBERED:
+                del self.words[word]
+            else:
+                self.held += WORD_OVERHEAD + len(word) + len(self.words[word])
+        return found
 
     def _learn(self, words: list[bytes]) -> None:
         plain = [w for w in words if self.by_letters and w.isalpha() and w.islower()]

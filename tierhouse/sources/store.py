@@ -270,14 +270,30 @@ class LayerStore:
         ``slice_of`` gives each row's slice as a number. ``slices`` lists those that ``df`` replaces; without it
         the table is replaced altogether. Large slices are written by several tasks, small ones share one.
         """
-        path = f"{self.table_dir(layer, table)}/{self._new_version()}"
-        df.withColumn(BUCKET, slice_of).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(path)
+        path = self._write_slices(df, layer, table, slice_of)
         kept = {}
         if slices is not None:
             gone = set(map(str, slices))
             kept = {s: parts for s, parts in self.commit_info(layer, table).get("buckets", {}).items() if s not in gone}
         self._commit_buckets(layer, table, path, kept | self._found_buckets(path), info or {}, df.schema)
 
+    def _write_slices(self, df: DataFrame, layer: str, table: str, slice_of: Column) -> str:
+        path = f"{self.table_dir(layer, table)}/{self._new_version()}"
+        df.withColumn(BUCKET, slice_of).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(path)
+        return path
+
+    def append_slices(self, df: DataFrame, layer: str, table: str, slice_of: Column, info: dict | None = None, most: int = 16) -> None:
+        """Adds rows to the slices of a table. A slice that has grown to more than ``most`` parts is merged into one part."""
+        path = self._write_slices(df, layer, table, slice_of)
+        held = dict(self.commit_info(layer, table).get("buckets", {}))
+        for name, parts in self._found_buckets(path).items():
+            held[name] = held.get(name, []) + parts
+        full = {name: parts for name, parts in held.items() if len(parts) > most}
+        if full:
+            merged = self.spark.read.schema(df.schema).parquet(*(p for parts in full.values() for p in parts))
+            held |= self._found_buckets(self._write_slices(merged, layer, table, slice_of))
+        self._commit_buckets(layer, table, path, held, info or {}, df.schema)
+
     def read_slices(self, layer: str, table: str, slices: Iterable[int], schema: T.StructType | str) -> DataFrame:
         """The rows of some slices; other slices are not read."""
         held = self.commit_info(layer, table).get("buckets", {})

@@ -1,6 +1,7 @@
 """Hand-worked rows for dimensions, the sales fact, reports and reconciliations. Every input row is made up for the test."""
 
 import datetime as dt
+from itertools import product
 
 import pytest
 
@@ -172,3 +173,21 @@ def test_products_changed_in_transit(spark, products):
             if a and b and a.prd_start_dt != b.prd_start_dt:
                 want.append((order, key, customer, ordered, shipped, n, a.prd_id, b.prd_id, n and n * (b.prd_cost - a.prd_cost)))
     assert want and rows(gold.products_changed_in_transit(table, more)) == expected(*want)
+
+
+def test_cube_counts_each_total_anew(spark, sales, products, categories, customers_dim):
+    country, version = {1: "Canada"}, {("a", 2023): "Bikes", ("a", 2024): "Parts"}
+    lines = [r for r in sales.collect() if r.sls_order_dt]
+    tagged = [(country.get(r.sls_cust_id), version.get((r.sls_prd_key, r.sls_order_dt.year)), r.sls_order_dt.year, r) for r in lines]
+    want = set()
+    for total in product((True, False), repeat=3):
+        groups = {}
+        for *key, r in tagged:
+            groups.setdefault(tuple(None if t else k for t, k in zip(total, key)), []).append(r)
+        for key, own in groups.items():
+            amounts = [r.sls_sales for r in own if r.sls_sales is not None]
+            distinct = (len({getattr(r, c) for r in own} - {None}) for c in ("sls_ord_num", "sls_cust_id"))
+            want.add((*total, *key, sum(amounts) if amounts else None, *distinct, len(own)))
+    found = [tuple(r) for r in reports.sales_cube(sales, products, categories, customers_dim).collect()]
+    assert len(found) == len(set(found)) and set(found) == want
+    assert reports.sales_cube(sales.where("false"), products, categories, customers_dim).isEmpty()

@@ -20,6 +20,7 @@ from tierhouse.plans.gold import (
     DIM_CUSTOMERS_SQL,
     FACT_SALES_SQL,
     dim_customers,
+    dim_customers_from,
     with_versions,
 )
 from tierhouse.plans.silver import CLEAN_CATEGORIES_SQL, silver_table
@@ -200,6 +201,34 @@ def sales_by_country(sales: DataFrame, customers_dim: DataFrame) -> DataFrame:
     )
 
 
+def sales_cube(sales: DataFrame, products: DataFrame, categories: DataFrame, customers_dim: DataFrame) -> DataFrame:
+    """Sales for every mix of customer country, product category and order year, with totals over any of them.
+
+    Orders and customers are counted anew in each total, since one may appear under several
+    categories. ``all_*`` tells a total from an unknown value. Lines are first summed up for each order,
+    customer and category, so that only these are counted in all eight ways.
+    """
+    dated = sales.where(F.col("sls_order_dt").isNotNull())
+    lines = with_versions(dated, products, __version="sls_order_dt").select(
+        "sls_ord_num", "sls_cust_id", "sls_sales", F.year("sls_order_dt").alias("order_year"), F.col("__version.prd_id").alias("prd_id")
+    )
+    tagged = left_lookup(lines, product_categories(products, categories), ["prd_id"], ["__pid"])
+    orders = tagged.groupBy("cat", "order_year", "sls_ord_num", "sls_cust_id").agg(
+        _sum_long("sls_sales").alias("revenue"), F.count("*").alias("lines")
+    )
+    countries = customers_dim.select(F.col("cst_id").alias("__cid"), "country")
+    sums = left_lookup(orders, countries, ["sls_cust_id"], ["__cid"]).cube("country", "cat", "order_year").agg(
+        *((F.grouping(c) == 1).alias(f"all_{name}") for c, name in (("country", "countries"), ("cat", "cats"), ("order_year", "years"))),
+        _sum_long("revenue").alias("revenue"),
+        F.count_distinct("sls_ord_num").alias("orders"),
+        F.count_distinct("sls_cust_id").alias("customers"),
+        _sum_long("lines").alias("lines"),
+    )
+    return sums.select(
+        "all_countries", "all_cats", "all_years", "country", "cat", "order_year", "revenue", "orders", "customers", "lines"
+    )
+
+
 def product_year_revenue(sales: DataFrame) -> DataFrame:
     return (
         sales.filter(F.col("sls_order_dt").isNotNull() & F.col("sls_prd_key").isNotNull())
@@ -345,6 +374,12 @@ def sales_by_country_from(spark: SparkSession, root: str, as_of: str | None = No
     return sales_by_country(_s(spark, root, "crm_sales_details", as_of), dim)
 
 
+def sales_cube_from(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    as_of = resolve_as_of(spark, as_of)
+    tables = (silver_table(spark, root, t, as_of) for t in ("crm_sales_details", "crm_prd_info", "erp_px_cat_g1v2"))
+    return sales_cube(*tables, dim_customers_from(spark, root, as_of))
+
+
 def top_products_by_year_from(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     return top_products_by_year(_s(spark, root, "crm_sales_details", resolve_as_of(spark, as_of)))
 

@@ -28,11 +28,11 @@ from tierhouse.llm.tables import new_folder, open_store, read_table, stored
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
-#: Bytes of words and ids that a Python worker remembers, and the longest word among them. Texts without
+#: Bytes of words that a Python worker remembers, and the longest word among them. Texts without
 #: spaces are one word each, and these do not come again.
-REMEMBERED_BYTES = 1 << 27
+REMEMBERED_BYTES = 1 << 28
 LONGEST_REMEMBERED = 64
-#: What Python keeps for each word besides its letters and ids.
+#: What Python keeps for each word besides its letters, its ids included.
 WORD_OVERHEAD = 200
 MARKS = (b",", b".")
 
@@ -81,11 +81,11 @@ class Encoder:
         self._learn(learned)
         self.words.update((w, self.words[w[:-1]] + self.words[w[-1:]]) for w in marked)
         found = b"".join(map(self.words.__getitem__, words))
-        for word in (*learned, *marked):
-            if len(word) > LONGEST_REMEMBERED:
-                del self.words[word]
-            else:
-                self.held += WORD_OVERHEAD + len(word) + len(self.words[word])
+        new = learned + marked
+        self.held += sum(map(len, new)) + WORD_OVERHEAD * len(new)
+        for word in [w for w in new if len(w) > LONGEST_REMEMBERED]:
+            self.held -= len(word) + WORD_OVERHEAD
+            del self.words[word]
         return found
 
     def _learn(self, words: list[bytes]) -> None:

@@ -15,10 +15,11 @@ from tierhouse.llm.tables import read_table
 #: Labelled documents that the classifier learns from and compares with, at most.
 SAMPLE = 4000
 #: Terms of each kind with the highest document frequency that span the semantic space.
-TERMS = 3000
+TERMS = 2000
 #: Numbers that runs of four letters are hashed to.
 LETTER_RUNS = 1 << 15
 DIMENSIONS = 64
+FIT_BLOCK = 256
 NEIGHBOURS = 15
 #: Documents scored below this are rejected.
 THRESHOLD = 0.3
@@ -84,11 +85,11 @@ class Classifier:
     prior: float
 
     def features(self, counts: np.ndarray, repeats: np.ndarray) -> np.ndarray:
-        steps = np.linspace(0, 1, REPEAT_STEPS)
+        steps, forms = np.linspace(0, 1, REPEAT_STEPS), np.searchsorted(self.terms, _FORMS)
         near = [np.maximum(0, 1 - np.abs(r[:, None] - steps) * (REPEAT_STEPS - 1)) for r in repeats.T]
-        weighed, forms = np.log1p(counts) * self.rarity, self.terms < _FORMS
-        kinds = [_unit(weighed[:, forms]), LETTER_WEIGHT * _unit(weighed[:, ~forms])]
-        return _unit(np.hstack([*kinds, *(REPEAT_WEIGHT * n for n in near)]))
+        weighed = np.log1p(counts) * self.rarity
+        kinds = [_unit(weighed[:, :forms]), LETTER_WEIGHT * _unit(weighed[:, forms:])]
+        return _unit(np.hstack([*kinds, *((REPEAT_WEIGHT * n).astype(np.float32) for n in near)]))
 
     def score(self, texts: list[bytes | None]) -> np.ndarray:
         """Votes for label 1 among the nearest labelled documents, weighted by similarity."""
@@ -112,8 +113,8 @@ def _count_terms(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             {
                 "doc_id": frame["doc_id"],
                 "label": frame["label"],
-                "terms": found,
-                "counts": [c[f] for c, f in zip(counts, found)],
+                "terms": [f.astype("<i4").tobytes() for f in found],  # lists of numbers would fill the driver's memory
+                "counts": [c[f].astype("<i4").tobytes() for c, f in zip(counts, found)],
                 "repeats": [list(repetition(t)) for t in texts],
             }
         )
@@ -137,26 +138,31 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Classifier:
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
     rows = (
         texts.dropDuplicates(["doc_id"])
-        .mapInPandas(_count_terms, "doc_id long, label double, terms array<int>, counts array<int>, repeats array<double>")
+        .mapInPandas(_count_terms, "doc_id long, label double, terms binary, counts binary, repeats array<double>")
         .toPandas()
         .sort_values("doc_id")
     )
     if rows.empty:
         none = np.zeros(0)
         return Classifier(none.astype(int), none, none, none, none, 0.5)
-    frequency = np.bincount(np.concatenate(rows["terms"].tolist()).astype(int), minlength=_FORMS + LETTER_RUNS)
+    frequency = np.zeros(_FORMS + LETTER_RUNS, np.int64)
+    for found in rows["terms"]:
+        frequency[np.frombuffer(found, "<i4")] += 1
     kinds = ((0, frequency[:_FORMS]), (_FORMS, frequency[_FORMS:]))
     terms = np.concatenate([first + np.sort(np.argsort(-held, kind="stable")[:TERMS]) for first, held in kinds])
-    counts = np.zeros((len(rows), len(terms)), np.float32)
     column = np.full(len(frequency), -1)
     column[terms] = np.arange(len(terms))
-    for row, (found, times) in enumerate(zip(rows["terms"], rows["counts"])):
-        at = column[np.asarray(found, int)]
-        counts[row, at[at >= 0]] = np.asarray(times)[at >= 0]
     rarity = (np.log((1 + len(rows)) / (1 + frequency[terms])) + 1).astype(np.float32)
     labels_found = rows["label"].to_numpy(float)
     model = Classifier(terms, rarity, np.zeros(0), np.zeros(0), labels_found, float(labels_found.mean()))
-    features = model.features(counts, np.array(rows["repeats"].tolist())).astype(np.float32)
+    features = np.empty((len(rows), len(terms) + 2 * REPEAT_STEPS), np.float32)
+    for start in range(0, len(rows), FIT_BLOCK):  # counts and their weights are held for few documents at once
+        block = rows.iloc[start : start + FIT_BLOCK]
+        counts = np.zeros((len(block), len(terms)), np.float32)
+        for row, found, times in zip(counts, block["terms"], block["counts"]):
+            at = column[np.frombuffer(found, "<i4")]
+            row[at[at >= 0]] = np.frombuffer(times, "<i4")[at >= 0]
+        features[start : start + FIT_BLOCK] = model.features(counts, np.array(block["repeats"].tolist()))
     basis = np.random.default_rng(0).normal(size=(features.shape[1], min(DIMENSIONS, *features.shape))).astype(np.float32)
     for _ in range(4):  # power iterations towards the leading singular vectors
         basis = np.linalg.qr(features.T @ (features @ basis))[0]

@@ -6,8 +6,9 @@ published by creating the marker ``_commits/v<stamp>-<id>``, which lists the fol
 (parts) that make up the table. A full refresh lists only its own folder; an append
 lists the previous parts plus its own, so growing a large table never rewrites it.
 Readers take the newest committed version, so a load that fails midway leaves the
-previous contents in place and a reader never sees a half-written table. Nothing is
-deleted: old parts stay until a retention job outside this library removes them.
+previous contents in place and a reader never sees a half-written table. Old parts stay
+until a retention job outside this library removes them; only those written by the same
+object can be removed here (:meth:`LayerStore.remove_replaced`).
 
 Keyed tables that take upserts are stored in hash buckets of their key
 (:meth:`LayerStore.replace_bucketed`, :meth:`LayerStore.upsert_bucketed`): an upsert
@@ -48,6 +49,7 @@ class LayerStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.root).getFileSystem(self._conf)
+        self._own: list[str] = []
 
     # ---- paths -------------------------------------------------------------------
     def table_dir(self, layer: str, table: str) -> str:
@@ -104,12 +106,34 @@ class LayerStore:
         return self.spark.read.parquet(*parts)
 
     # ---- writing -----------------------------------------------------------------
-    def write_version(self, df: DataFrame, layer: str, table: str) -> str:
-        """Writes ``df`` as a new, not yet published version; returns its folder."""
-        path = f"{self.table_dir(layer, table)}/{self._new_version()}"
-        df.write.mode("errorifexists").parquet(path)
+    def write_version(self, df: DataFrame, layer: str, table: str, file_rows: int = 0) -> str:
+        """Writes ``df`` as a new, not yet published version, in files of at most ``file_rows``; returns its folder."""
+        path = self.new_folder(layer, table)
+        df.write.mode("errorifexists").option("maxRecordsPerFile", file_rows).parquet(path)
         return path
 
+    def new_folder(self, layer: str, table: str) -> str:
+        """A path for a new version's rows."""
+        self._own.append(f"{self.table_dir(layer, table)}/{self._new_version()}")
+        return self._own[-1]
+
+    def subfolders(self, path: str) -> list[str]:
+        """The folders in ``path``; none if it is missing."""
+        if not self._fs.exists(self._Path(path)):
+            return []
+        return sorted(f"{path}/{st.getPath().getName()}" for st in self._fs.listStatus(self._Path(path)) if st.isDirectory())
+
+    def remove_replaced(self, layer: str, table: str) -> None:
+        """Removes folders that this object wrote and that the table no longer lists; call it once no reader uses them.
+
+        Folders written by other runs stay until a retention job removes them.
+        """
+        parts = self.parts(layer, table)
+        for path in [p for p in self._own if p.startswith(f"{self.table_dir(layer, table)}/")]:
+            if not any(part == path or part.startswith(f"{path}/") for part in parts):
+                self._fs.delete(self._Path(path), True)
+                self._own.remove(path)
+
     def commit(
         self, layer: str, table: str, version_path: str, info: dict | None = None, keep_parts: bool = False,
         register: bool = True,
@@ -144,14 +168,18 @@ class LayerStore:
 
     def adopt(self, layer: str, table: str, path: str, info: dict | None = None) -> None:
         """Publishes existing Parquet data at ``path`` as the table's contents, without copying."""
-        name = self._new_version()
-        body = dict(info or {}, parts=[path])
-        marker = self._Path(f"{self._commit_dir(layer, table)}/{name}")
+        self.publish(layer, table, [path], info, register=False)
+
+    def publish(self, layer: str, table: str, parts: list[str], info: dict | None = None, register: bool = True) -> None:
+        """Makes the Parquet folders ``parts`` the table's contents, as a version newer than all before it."""
+        marker = self._Path(f"{self._commit_dir(layer, table)}/{self._new_version()}")
         out = self._fs.create(marker, False)
         try:
-            out.write(bytearray(json.dumps(body).encode("utf-8")))
+            out.write(bytearray(json.dumps(dict(info or {}, parts=parts)).encode("utf-8")))
         finally:
             out.close()
+        if register:
+            self._register(layer, table, parts)
 
     def append(self, df: DataFrame, layer: str, table: str) -> None:
         """Adds rows as new files of an append-only table (used for audit logs)."""

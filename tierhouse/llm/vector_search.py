@@ -16,7 +16,10 @@ from tierhouse.llm.tables import read_table, stored
 QUERY_BLOCK = 20_000
 DATA_BLOCK = 16_384
 LEAF = 128
-CHILDREN = 8
+#: Most balls of half the radius that a ball is split into; vectors that need more have no clusters to tell apart.
+CHILDREN = 128
+#: Queries and vectors of a leaf that are scored at once.
+SCORED = (1024, 512)
 NOTHING = np.iinfo(np.int64).min
 #: Whole numbers up to here are exact as floating-point numbers.
 EXACT = 2.0**53
@@ -24,31 +27,36 @@ EXACT = 2.0**53
 
 @dataclass
 class Node:
-    """A ball of a cover tree: every point in ``rows`` lies within ``radius`` of ``centre``."""
+    """A ball of a cover tree: every point in ``rows`` lies within ``radius`` of ``centre``, and none is longer than ``longest``."""
 
     rows: np.ndarray
     centre: np.ndarray
     radius: float
+    longest: float
     children: list[Node]
 
 
-def cover_tree(points: np.ndarray, rows: np.ndarray | None = None) -> Node:
-    """Balls within balls over ``points``. Centres are points, each the farthest from those before it."""
+def cover_tree(points: np.ndarray, rows: np.ndarray | None = None, centre: int = 0) -> Node:
+    """Balls within balls over ``points``; the centre of each is the point with that number.
+
+    Children have at most half their parent's radius. Their centres are chosen one by one, each the farthest from
+    those before it. A ball that ``CHILDREN`` such balls cannot cover stays whole.
+    """
     rows = np.arange(len(points)) if rows is None else rows
-    centre = points[rows[0]]
-    apart = np.linalg.norm(points[rows] - centre, axis=1)
-    node = Node(rows, centre, float(apart.max()), [])
+    apart = np.linalg.norm(points[rows] - points[centre], axis=1)
+    longest = float(np.linalg.norm(points[rows], axis=1).max())
+    node = Node(rows, points[centre], float(apart.max()), longest, [])
     if len(rows) <= LEAF or not node.radius:
         return node
-    owner, nearest = np.zeros(len(rows), int), apart
-    for number in range(1, CHILDREN):
-        if nearest.max() <= node.radius / 2:  # covered by balls of half the radius
-            break
-        new = np.linalg.norm(points[rows] - points[rows[nearest.argmax()]], axis=1)
-        owner[new < nearest] = number
+    centres, owner, nearest = [centre], np.zeros(len(rows), int), apart
+    while nearest.max() > node.radius / 2:
+        if len(centres) == CHILDREN:
+            return node
+        centres.append(rows[nearest.argmax()])
+        new = np.linalg.norm(points[rows] - points[centres[-1]], axis=1)
+        owner[new < nearest] = len(centres) - 1
         nearest = np.minimum(nearest, new)
-    groups = [rows[owner == number] for number in np.unique(owner)]
-    node.children = [cover_tree(points, group) for group in groups] if len(groups) > 1 else []
+    node.children = [cover_tree(points, rows[owner == number], own) for number, own in enumerate(centres)]
     return node
 
 
@@ -60,6 +68,7 @@ class Search:
         self.tree = cover_tree(points)
         self.scores = np.full((len(ids), k), NOTHING)
         self.found = np.zeros((len(ids), k), np.int64)
+        self.scored = 0  # pairs whose inner product was computed
 
     def add(self, ids: np.ndarray, points: np.ndarray) -> None:
         """Take in a block of data vectors."""
@@ -73,24 +82,36 @@ class Search:
             bound, query, data = stack.pop()
             if bound < self.scores[query.rows, -1].min():
                 continue  # no pair can reach the worst kth score of this group of queries
-            if not query.children and not data.children:
-                scores = (queries[query.rows] @ data_points[data.rows].T).astype(np.int64)
-                self._keep_best(query.rows, ids[data.rows], scores)
+            if query.children:  # each group of queries then meets its most promising vectors first
+                pairs = [(part, data) for part in query.children]
+            elif data.children:
+                pairs = [(query, part) for part in data.children]
+            else:
+                self._score(query.rows, data.rows, queries, data_points, ids)
                 continue
-            split_data = data.children and (not query.children or data.radius >= query.radius)
-            pairs = [(query, d) for d in data.children] if split_data else [(q, data) for q in query.children]
             stack += sorted(((self._bound(q, d), q, d) for q, d in pairs), key=lambda x: x[0])
 
+    def _score(self, query_rows: np.ndarray, data_rows: np.ndarray, queries: np.ndarray, points: np.ndarray, ids: np.ndarray) -> None:
+        """Scores all pairs of two leaves, in slices of bounded size."""
+        self.scored += len(query_rows) * len(data_rows)
+        for q in range(0, len(query_rows), SCORED[0]):
+            mine = query_rows[q : q + SCORED[0]]
+            for d in range(0, len(data_rows), SCORED[1]):
+                theirs = data_rows[d : d + SCORED[1]]
+                self._keep_best(mine, ids[theirs], (queries[mine] @ points[theirs].T).astype(np.int64))
+
     @staticmethod
     def _bound(query: Node, data: Node) -> float:
         """The highest inner product that any point of one ball can have with any of the other.
 
         It is a sum of rounded numbers, so a margin is added that keeps exact ties with it.
         """
-        far = float(np.linalg.norm(query.centre)) + query.radius
-        away = float(np.linalg.norm(data.centre))
-        margin = 1 + 1e-12 * far * (away + data.radius)
-        return float(query.centre @ data.centre) + query.radius * away + data.radius * far + margin
+        between = float(query.centre @ data.centre)
+        far, away = float(np.linalg.norm(query.centre)), float(np.linalg.norm(data.centre))
+        by_data = between + far * data.radius + query.radius * data.longest
+        by_query = between + away * query.radius + data.radius * query.longest
+        margin = 1 + 1e-12 * (far + query.radius) * (away + data.radius)
+        return min(by_data, by_query, query.longest * data.longest) + margin
 
     def _keep_best(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         keep = (scores >= self.scores[queries, -1:]) & (self.ids[queries][:, None] != ids)

@@ -141,12 +141,15 @@ def sales_amount_anomalies_from(spark: SparkSession, root: str, as_of: str | Non
 # ---- fuzzy matching ------------------------------------------------------------------
 
 MAX_NAME_EDITS = 2
+#: Similar names meet on the spellings of this many characters at their ends.
+NAME_ENDING = 8
 
 
 def deletion_variants(name: Column, edits: int = MAX_NAME_EDITS) -> Column:
     """The name and every string left after deleting up to ``edits`` of its characters.
 
-    Two names at most ``edits`` insertions, deletions or replacements apart share one of these.
+    Two names at most ``edits`` insertions, deletions or replacements apart share one of these, and so do
+    their endings of any one length.
     """
     found = F.array(name)
     for _ in range(edits):
@@ -169,12 +172,12 @@ def _day_month_swapped(digits: Column) -> Column:
 
 
 def _meeting_points(people: DataFrame, swap: bool) -> DataFrame:
-    """Keys under which a name and birth date meet every similar one of the other source."""
+    """Hashes under which a name and birth date meet every similar one of the other source."""
     digits = F.date_format("born", "yyyyMMdd")
     without = [F.concat(F.substr(digits, F.lit(1), F.lit(i)), F.lit("_"), F.substr(digits, F.lit(i + 2))) for i in range(8)]
     turned = F.concat(F.lit("swap "), _day_month_swapped(digits) if swap else digits)
-    by_date = F.transform(F.array(*without, turned), lambda d: F.struct(d.alias("born"), F.col("name").alias("name")))
-    by_name = F.transform(deletion_variants(F.col("name")), lambda n: F.struct(digits.alias("born"), n.alias("name")))
+    by_date = F.transform(F.array(*without, turned), lambda d: F.xxhash64(d, "name"))
+    by_name = F.transform(deletion_variants(F.right("name", F.lit(NAME_ENDING))), lambda n: F.xxhash64("born", n))
     return people.select("name", "born").distinct().select("name", "born", F.explode(F.concat(by_name, by_date)).alias("at"))
 
 
@@ -197,8 +200,9 @@ def customer_fuzzy_matching(customers: DataFrame, births: DataFrame, erp_names:
     theirs = _meeting_points(erp, swap=True).withColumnsRenamed({"name": "erp_name", "born": "erp_bdate"})
     a, b = F.date_format("crm_bdate", "yyyyMMdd"), F.date_format("erp_bdate", "yyyyMMdd")
     mistyped = (F.levenshtein(a, b) == 1) | (a == _day_month_swapped(b))
+    # A person has dozens of meeting points, which Spark's size estimates don't foresee: never broadcast them.
     alike = (
-        ours.join(theirs, "at")
+        ours.hint("merge").join(theirs, "at")
         .drop("at")
         .distinct()
         .withColumn("name_distance", F.levenshtein("crm_name", "erp_name"))

@@ -70,3 +70,8 @@ def test_order_lines_are_scanned_once(spark, sf001):
             job(spark, sf001).explain("formatted")
         scans = [line for line in buf.getvalue().splitlines() if line.startswith("ReadSchema") and "sls_" in line]
         assert len(scans) == 1, job.__name__
+
+
+def test_sales_cube_counts_without_a_copy_of_every_order_per_total(spark, sf001):
+    plan = reports.sales_cube_from(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan

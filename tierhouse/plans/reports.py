@@ -9,7 +9,9 @@ size is bounded by the calendar (months, years) or by the product catalogue.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import itertools
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions import dates
@@ -24,7 +26,7 @@ from tierhouse.plans.gold import (
     with_versions,
 )
 from tierhouse.plans.silver import CLEAN_CATEGORIES_SQL, silver_table
-from tierhouse.session import resolve_as_of
+from tierhouse.session import new_work_dir, resolve_as_of
 
 
 def _sum_long(c: str):
@@ -201,31 +203,53 @@ def sales_by_country(sales: DataFrame, customers_dim: DataFrame) -> DataFrame:
     )
 
 
+#: Columns of the sales cube and the names of their totals.
+CUBE = {"country": "all_countries", "cat": "all_cats", "order_year": "all_years"}
+
+
+def _cells(at: Column) -> Column:
+    """The rows of the cube that a mix ``at`` of country, category and year counts in: its own and seven totals."""
+    cells = []
+    for total in itertools.product((False, True), repeat=len(CUBE)):
+        marks = [F.lit(t).alias(name) for t, name in zip(total, CUBE.values())]
+        cells.append(F.struct(*marks, *(F.when(F.lit(not t), at[c]).alias(c) for t, c in zip(total, CUBE))))
+    return F.array(*cells)
+
+
+def _distinct_in_cells(orders: DataFrame, key: str, name: str) -> DataFrame:
+    """Distinct non-NULL values of ``key`` in each row of the cube; each value's mixes are gathered once."""
+    mixes = orders.where(F.col(key).isNotNull()).groupBy(key).agg(F.collect_set(F.struct(*CUBE)).alias("mixes"))
+    cells = mixes.select(F.explode(F.array_distinct(F.flatten(F.transform("mixes", _cells)))).alias("cell"))
+    return cells.groupBy("cell").agg(F.count("*").alias(name))
+
+
 def sales_cube(sales: DataFrame, products: DataFrame, categories: DataFrame, customers_dim: DataFrame) -> DataFrame:
     """Sales for every mix of customer country, product category and order year, with totals over any of them.
 
     Orders and customers are counted anew in each total, since one may appear under several
     categories. ``all_*`` tells a total from an unknown value. Lines are first summed up for each order,
-    customer and category, so that only these are counted in all eight ways.
+    customer and category. These sums are stored, as amounts, orders and customers are counted one after the other.
     """
     dated = sales.where(F.col("sls_order_dt").isNotNull())
     lines = with_versions(dated, products, __version="sls_order_dt").select(
         "sls_ord_num", "sls_cust_id", "sls_sales", F.year("sls_order_dt").alias("order_year"), F.col("__version.prd_id").alias("prd_id")
     )
     tagged = left_lookup(lines, product_categories(products, categories), ["prd_id"], ["__pid"])
-    orders = tagged.groupBy("cat", "order_year", "sls_ord_num", "sls_cust_id").agg(
+    per_order = tagged.groupBy("cat", "order_year", "sls_ord_num", "sls_cust_id").agg(
         _sum_long("sls_sales").alias("revenue"), F.count("*").alias("lines")
     )
     countries = customers_dim.select(F.col("cst_id").alias("__cid"), "country")
-    sums = left_lookup(orders, countries, ["sls_cust_id"], ["__cid"]).cube("country", "cat", "order_year").agg(
-        *((F.grouping(c) == 1).alias(f"all_{name}") for c, name in (("country", "countries"), ("cat", "cats"), ("order_year", "years"))),
-        _sum_long("revenue").alias("revenue"),
-        F.count_distinct("sls_ord_num").alias("orders"),
-        F.count_distinct("sls_cust_id").alias("customers"),
-        _sum_long("lines").alias("lines"),
-    )
-    return sums.select(
-        "all_countries", "all_cats", "all_years", "country", "cat", "order_year", "revenue", "orders", "customers", "lines"
+    path = f"{new_work_dir(sales.sparkSession, 'sales-cube')}/orders"
+    left_lookup(per_order, countries, ["sls_cust_id"], ["__cid"]).write.parquet(path)
+    orders = sales.sparkSession.read.parquet(path)
+
+    amounts = [_sum_long(c).alias(c) for c in ("revenue", "lines")]
+    sums = orders.groupBy(*CUBE).agg(*amounts).select(F.explode(_cells(F.struct(*CUBE))).alias("cell"), "revenue", "lines")
+    parts = sums.unionByName(_distinct_in_cells(orders, "sls_ord_num", "orders"), allowMissingColumns=True)
+    parts = parts.unionByName(_distinct_in_cells(orders, "sls_cust_id", "customers"), allowMissingColumns=True)
+    distinct = [F.coalesce(_sum_long(c), F.lit(0)).alias(c) for c in ("orders", "customers")]
+    return parts.groupBy("cell").agg(*amounts, *distinct).select(
+        *(f"cell.{c}" for c in (*CUBE.values(), *CUBE)), "revenue", "orders", "customers", "lines"
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierhouse.llm.running_totals import running_totals
@@ -106,22 +106,36 @@ def plan_mixture(
     ).drop("preceding", "start", "offset", "uses", "early", "late", "named")
 
 
-def mix(docs: DataFrame) -> DataFrame:
-    """The training corpus: ``docs`` repeated or left out as the mix says, sorted by training position."""
-    rows = docs.select(
-        F.struct(*docs.columns).alias("row"),
-        "source",
-        count_words(F.col("text")).alias("size"),
-        "doc_id",
-        F.xxhash64("text").alias("text_hash"),
+def _measured(docs: DataFrame, *columns: Column) -> DataFrame:
+    """What the mix decides by, for every row of ``docs``, and ``columns``."""
+    return docs.select(
+        *columns, "source", count_words(F.col("text")).alias("size"), "doc_id", F.xxhash64("text").alias("text_hash")
     )
-    uses = plan_mixture(rows, ["doc_id", "text_hash"]).select("row", F.explode("positions").alias("position"))
+
+
+def mix(docs: DataFrame, order: tuple[str, ...] = ("doc_id", "text_hash")) -> DataFrame:
+    """The training corpus: ``docs`` repeated or left out as the mix says, sorted by training position."""
+    rows = _measured(docs, F.struct(*docs.columns).alias("row"))
+    uses = plan_mixture(rows, list(order)).select("row", F.explode("positions").alias("position"))
     return uses.repartitionByRange("position").sortWithinPartitions("position").select("row.*")
 
 
 def mixture_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For every document: its words, its source's words and target, and how many words the mix takes of it."""
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", "source", count_words(F.col("text")).alias("size"))
-    return plan_mixture(docs, ["doc_id", "size"]).select(
-        "doc_id", "size", "source_size", "target", "taken", F.get("positions", F.lit(0)).alias("first_position")
+    """For every document: its words, its source's words and target, and how many words the mix takes of it.
+
+    The documents are mixed and stored as a training corpus, and their uses are counted there.
+    """
+    docs, order = read_table(spark, sf_dir, "documents"), ("doc_id", "size")
+    corpus = stored(mix(docs.select("doc_id", "source", "text"), order), "mixture")
+    used = corpus.groupBy(F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash")).alias("used")).agg(F.count("*").alias("uses"))
+    # Copies of a row share its uses; those planned to be used most come first.
+    copies = Window.partitionBy("doc_id", "source", "text_hash")
+    plan = plan_mixture(stored(_measured(docs), "sizes"), list(order)).drop("taken").withColumns(
+        {"copies": F.count("*").over(copies), "copy": F.row_number().over(copies.orderBy(F.size("positions").desc()))}
+    )
+    rows = plan.join(used, F.struct("doc_id", "source", "text_hash") == F.col("used"), "left")
+    uses = F.coalesce(F.floor((F.col("uses") + F.col("copies") - F.col("copy")) / F.col("copies")), F.lit(0))
+    return rows.select(
+        "doc_id", "size", "source_size", "target", (uses * F.col("size")).alias("taken"),
+        F.get("positions", F.lit(0)).alias("first_position"),
     )

@@ -126,7 +126,7 @@ def mixture_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
     The documents are mixed and stored as a training corpus, and their uses are counted there.
     """
     docs, order = read_table(spark, sf_dir, "documents"), ("doc_id", "size")
-    corpus = stored(mix(docs.select("doc_id", "source", "text"), order), "mixture")
+    corpus = stored(mix(docs.select("doc_id", "source", "text"), order), "mixture", "zstd")
     used = corpus.groupBy(F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash")).alias("used")).agg(F.count("*").alias("uses"))
     # Copies of a row share its uses; those planned to be used most come first.
     copies = Window.partitionBy("doc_id", "source", "text_hash")

@@ -45,7 +45,8 @@ def running_totals(df: DataFrame, order: list[str], measure: str) -> DataFrame:
     """
     schema = df.selectExpr("*", "0 part", "0L preceding", "0L position").schema
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    rows = stored(ranged.mapInArrow(_within_partition(measure), schema), "running-totals")
+    # Rows may carry whole texts, which zstd keeps smaller than the usual codec.
+    rows = stored(ranged.mapInArrow(_within_partition(measure), schema), "running-totals", "zstd")
     return add_bases(rows, measure)
 
 

@@ -29,14 +29,15 @@ def open_store(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, codec: str | None = None) -> DataFrame:
     """The rows of ``df``, written once to the shared folder and read from there.
 
     Later steps restart from the files when an executor is lost, and costly steps run once
-    however often the result is used.
+    however often the result is used. ``codec`` compresses the files; by default the session's codec does.
     """
     path = new_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    writer = df.write.option("compression", codec) if codec else df.write
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

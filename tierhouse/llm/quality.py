@@ -101,7 +101,8 @@ class Classifier:
         cosines = places @ self.vectors.T
         nearest = np.argpartition(-cosines, min(NEIGHBOURS, len(self.labels)) - 1, axis=1)[:, :NEIGHBOURS]
         weights = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 1e-6) ** 4
-        return (weights * self.labels[nearest]).sum(1) / weights.sum(1)
+        # The two sums round differently, which may take a unanimous vote just above 1.
+        return np.minimum((weights * self.labels[nearest]).sum(1) / weights.sum(1), 1.0)
 
 
 def _count_terms(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -6,7 +6,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from tierhouse import model
-from tierhouse.plans import gold, reports, silver
+from tierhouse.plans import gold, reconcile, reports, silver
 from tierhouse.sources.tables import read_table
 
 AS_OF = "2025-01-01 00:00:00"
@@ -75,3 +75,7 @@ def test_order_lines_are_scanned_once(spark, sf001):
 def test_sales_cube_counts_without_a_copy_of_every_order_per_total(spark, sf001):
     plan = reports.sales_cube_from(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "Expand" not in plan
+
+
+def test_column_profile_does_not_copy_rows(spark, sf001):
+    assert "Expand" not in _plan(reconcile.bronze_column_profile_from(spark, sf001))

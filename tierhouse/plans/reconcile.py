@@ -7,6 +7,8 @@ task before the shuffle, and the anti-join that follows only sees distinct keys.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -164,21 +166,24 @@ def oversized_values(tables: dict[str, DataFrame], max_len: int = model.MAX_TEXT
 
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows, NULLs and exact distinct non-NULL values of every column, one aggregate per table."""
-    out = None
+    """Rows, NULLs and exact distinct non-NULL values of every column.
+
+    Each column is read and reduced to its values on its own, so that a task remembers the values of one column only.
+    """
+    parts = []
     for table, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("__rows")]
-        for c in df.columns:
-            aggs += [F.count_if(F.col(c).isNull()).alias(f"nulls__{c}"), F.count_distinct(F.col(c)).alias(f"distinct_values__{c}")]
-        agg = df.agg(*aggs)
         for c in df.columns:
-            agg = agg.withColumn(f"rows__{c}", F.col("__rows"))
-        part = _unpivot(agg, table, {"rows": [], "nulls": [], "distinct_values": []}, df.columns)
-        out = part if out is None else out.unionByName(part)
-    return out.select(
-        "table_name", "column_name", F.col("rows").cast("long"), F.col("nulls").cast("long"),
-        F.col("distinct_values").cast("long"),
-    )
+            values = df.groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+            parts.append(
+                values.agg(
+                    F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+                    F.count("value").alias("distinct_values"),
+                ).select(
+                    F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
+                    *(F.coalesce(F.col(m), F.lit(0)).cast("long").alias(m) for m in ("rows", "nulls", "distinct_values")),
+                )
+            )
+    return reduce(DataFrame.unionByName, parts)
 
 
 def silver_row_reconciliation(bronze: dict[str, DataFrame], silver: dict[str, DataFrame]) -> DataFrame:

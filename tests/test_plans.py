@@ -77,5 +77,9 @@ def test_sales_cube_counts_without_a_copy_of_every_order_per_total(spark, sf001)
     assert "Expand" not in plan
 
 
+def test_monthly_distinct_counts_do_not_copy_rows(spark, sf001):
+    assert "Expand" not in _plan(reports.monthly_sales_summary_from(spark, sf001))
+
+
 def test_column_profile_does_not_copy_rows(spark, sf001):
     assert "Expand" not in _plan(reconcile.bronze_column_profile_from(spark, sf001))

@@ -10,6 +10,7 @@ size is bounded by the calendar (months, years) or by the product catalogue.
 from __future__ import annotations
 
 import itertools
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,27 +37,21 @@ def _sum_long(c: str):
 def monthly_sales_summary(sales: DataFrame) -> DataFrame:
     """Revenue, quantity, orders, customers and lines per calendar month of the order date.
 
-    Lines are first collapsed to one row per (month, order, customer) by a partial
-    aggregate, so the distinct counts run over orders instead of an expanded copy of
-    every line.
+    Orders and customers are counted apart from the sums and from each other, so that a task
+    remembers only a month with one order number or one customer id, once each.
     """
-    per_order = (
-        sales.filter(F.col("sls_order_dt").isNotNull())
-        .groupBy(dates.month_start("sls_order_dt").alias("order_month"), "sls_ord_num", "sls_cust_id")
-        .agg(
-            F.sum("sls_sales").alias("revenue"),
-            F.sum("sls_quantity").alias("quantity"),
-            F.count(F.lit(1)).alias("lines"),
-        )
-    )
-    return per_order.groupBy("order_month").agg(
-        _sum_long("revenue").alias("revenue"),
-        _sum_long("quantity").alias("quantity"),
-        F.count_distinct("sls_ord_num").alias("orders"),
-        F.count_distinct("sls_cust_id").alias("customers"),
-        F.sum("lines").cast("long").alias("lines"),
+    dated = sales.filter(F.col("sls_order_dt").isNotNull()).withColumn("order_month", dates.month_start("sls_order_dt"))
+    sums = dated.groupBy("order_month").agg(
+        F.sum("sls_sales").alias("revenue"), F.sum("sls_quantity").alias("quantity"), F.count(F.lit(1)).alias("lines")
     )
 
+    def distinct(key: str, name: str) -> DataFrame:
+        return dated.select("order_month", key).distinct().groupBy("order_month").agg(F.count(key).alias(name))
+
+    parts = [sums, distinct("sls_ord_num", "orders"), distinct("sls_cust_id", "customers")]
+    months = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts).groupBy("order_month")
+    return months.agg(*(_sum_long(c).alias(c) for c in ("revenue", "quantity", "orders", "customers", "lines")))
+
 
 def running_monthly_revenue(monthly: DataFrame) -> DataFrame:
     """Cumulative revenue and the three-calendar-month moving average of the monthly series.
